@@ -1,24 +1,24 @@
-"""DuckDB SQL that states what some jobs return, read from the ``.sql`` files beside them.
+"""DuckDB SQL that states what some jobs return, gathered from the ``check_sql`` modules.
 
-Each file is named after the job it checks and runs over the landed tables
-registered as views under their own names (``daily_bars``, ``fetch_batches``
-...).  The tests compare every such job with its SQL.
+Each ``check_sql`` module sits beside the jobs it checks and maps job names to
+SQL over the landed tables registered as views under their own names
+(``daily_bars``, ``fetch_batches`` ...).  The test suite compares every such
+job with its SQL.
 """
 
 from __future__ import annotations
 
-import os
+import importlib
 
-_HERE = os.path.dirname(os.path.abspath(__file__))
 _FOLDERS = ("indicators", "ingest", "universe", "screens", "reports")
 
 
 def all_sql() -> dict[str, str]:
     out: dict[str, str] = {}
     for folder in _FOLDERS:
-        path = os.path.join(_HERE, folder)
-        for name in sorted(os.listdir(path)):
-            if name.endswith(".sql"):
-                with open(os.path.join(path, name), encoding="utf-8") as fh:
-                    out[name[:-4]] = fh.read()
+        try:
+            module = importlib.import_module(f"tickerlake.plans.{folder}.check_sql")
+        except ModuleNotFoundError:
+            continue
+        out.update(module.CHECKS)
     return out
