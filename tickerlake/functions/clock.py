@@ -8,12 +8,10 @@ from pyspark.sql.types import DataType, TimestampNTZType
 
 MARKET_ZONE = "America/New_York"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def utc_wall_clock(instant: Column) -> Column:
     """A zoned instant as its UTC wall clock without zone, whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def market_time(ts: Column | str, dtype: DataType | None = None, zone: str = MARKET_ZONE) -> Column:

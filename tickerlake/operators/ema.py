@@ -26,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.indicators import BY_SYMBOL
+from tickerlake.operators.indicators import by_symbol
 from tickerlake.params import IndicatorParams
 
 _MAX_EXPONENT = 600.0
@@ -67,7 +67,7 @@ def add_emas(
     """
     blocks = block_size(list(spans), lookback_mult)
     q = F.coalesce(F.col(source), F.lit(0.0))
-    out = df.withColumn("_cnt", F.count(source).over(BY_SYMBOL.rowsBetween(Window.unboundedPreceding, 0)))
+    out = df.withColumn("_cnt", F.count(source).over(by_symbol().rowsBetween(Window.unboundedPreceding, 0)))
 
     special = {s: name for s, name in spans.items() if _decay(s) <= 0}
     regular = {s: name for s, name in spans.items() if _decay(s) > 0}
@@ -86,15 +86,15 @@ def add_emas(
             out = out.withColumn(f"_c{s}", F.sum(q * _pow(1.0 / r, F.col(pos))).over(w))
 
     # Previous block's last C, C lagged by L and the non-null count per window.
-    prior = BY_SYMBOL.rowsBetween(Window.unboundedPreceding, -1)
+    prior = by_symbol().rowsBetween(Window.unboundedPreceding, -1)
     cols = []
     for s, name in regular.items():
         b, L, r = blocks[s], lookback_mult * s, _decay(s)
         pos = F.col(f"_pos{b}")
         c = F.col(f"_c{s}")
         tail = F.last(F.when(pos == F.lit(b - 1), c), ignorenulls=True).over(prior)
-        lag_c = F.lag(c, L).over(BY_SYMBOL)
-        nonnull = F.col("_cnt") - F.coalesce(F.lag("_cnt", L).over(BY_SYMBOL), F.lit(0))
+        lag_c = F.lag(c, L).over(by_symbol())
+        nonnull = F.col("_cnt") - F.coalesce(F.lag("_cnt", L).over(by_symbol()), F.lit(0))
         r_j = _pow(r, pos)
         within = r_j * (c - F.coalesce(lag_c, F.lit(0.0)))
         across = r_j * c + r_j * (F.lit(r**b) * (F.coalesce(tail, F.lit(0.0)) - F.coalesce(lag_c, F.lit(0.0))))
@@ -104,7 +104,7 @@ def add_emas(
         cols.append(F.when(nonnull > 0, numerator / denominator).alias(name))
     for s, name in special.items():
         L = lookback_mult * s
-        nonnull = F.col("_cnt") - F.coalesce(F.lag("_cnt", L).over(BY_SYMBOL), F.lit(0))
+        nonnull = F.col("_cnt") - F.coalesce(F.lag("_cnt", L).over(by_symbol()), F.lit(0))
         cols.append(F.when(nonnull > 0, q).alias(name))
 
     out = out.select(*df.columns, *cols)
@@ -118,7 +118,7 @@ def ema_columns(p: IndicatorParams = IndicatorParams()) -> list[str]:
 def ema_indicators(bars: DataFrame, p: IndicatorParams = IndicatorParams()) -> DataFrame:
     """EMAs of adjusted close, the MACD line, its signal and histogram."""
     spans = sorted(set(p.ema_spans) | {p.macd_fast, p.macd_slow})
-    base = bars.select("symbol", "date", "adj_close", F.row_number().over(BY_SYMBOL).alias("rn"))
+    base = bars.select("symbol", "date", "adj_close", F.row_number().over(by_symbol()).alias("rn"))
     with_ema = add_emas(base, "adj_close", {s: f"ema_{s}" for s in spans}, p.ema_lookback_mult)
     with_macd = with_ema.withColumn("macd", F.col(f"ema_{p.macd_fast}") - F.col(f"ema_{p.macd_slow}"))
     with_signal = add_emas(with_macd, "macd", {p.macd_signal: "macd_signal"}, p.ema_lookback_mult)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.ema import add_emas, ema_columns
-from tickerlake.operators.indicators import BY_SYMBOL, daily_columns, daily_indicators
+from tickerlake.operators.indicators import by_symbol, daily_columns, daily_indicators
 from tickerlake.operators.screens import latest_date
 from tickerlake.params import CHART_DAYS, IndicatorParams
 
@@ -25,7 +25,7 @@ def indicators_with_macd(bars: DataFrame, p: IndicatorParams = IndicatorParams()
     """
     daily = daily_indicators(bars, p)
     spans = sorted({p.macd_fast, p.macd_slow})
-    with_rn = daily.withColumn("_rn", F.row_number().over(BY_SYMBOL))
+    with_rn = daily.withColumn("_rn", F.row_number().over(by_symbol()))
     with_ema = add_emas(with_rn, "adj_close", {s: f"ema_{s}" for s in spans}, p.ema_lookback_mult, rn="_rn")
     with_macd = with_ema.withColumn("macd", F.col(f"ema_{p.macd_fast}") - F.col(f"ema_{p.macd_slow}"))
     with_signal = add_emas(with_macd, "macd", {p.macd_signal: "macd_signal"}, p.ema_lookback_mult, rn="_rn")

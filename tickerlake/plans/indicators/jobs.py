@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import daily_store
 from tickerlake.operators.ema import ema_indicators as ema_set
-from tickerlake.operators.indicators import BY_SYMBOL, adjusted_high_low as scale_high_low, daily_indicators as daily_set
+from tickerlake.operators.indicators import by_symbol, adjusted_high_low as scale_high_low, daily_indicators as daily_set
 from tickerlake.operators.reports import indicators_with_macd
 from tickerlake.params import IndicatorParams
 from tickerlake.sources.landing import Landing
@@ -42,8 +42,8 @@ def bar_index(spark: SparkSession, root: str) -> DataFrame:
     bars = stored_daily(spark, root)
     return bars.select(
         "symbol", "date",
-        F.row_number().over(BY_SYMBOL).cast("bigint").alias("rn"),
-        F.lag("adj_close").over(BY_SYMBOL).alias("prev_p"),
+        F.row_number().over(by_symbol()).cast("bigint").alias("rn"),
+        F.lag("adj_close").over(by_symbol()).alias("prev_p"),
     )
 
 

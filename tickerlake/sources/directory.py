@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from tickerlake import schemas
 from tickerlake.functions.text import is_footer
@@ -45,32 +45,31 @@ def drop_test_issues(df: DataFrame) -> DataFrame:
 def read_directory_files(spark: SparkSession, path: str, feed: str, file_date: str) -> DataFrame:
     """Read one landed pipe-delimited directory file into the landed-table shape.
 
-    Every field is a string (no inference).  ``line_no`` is the 1-based line
-    number after the header, taken from the file order of a single split; a
-    directory file is a few megabytes, far below one split.
+    Columns come from the header line and every field stays a string (no
+    type inference); columns the file lacks read as null.  ``line_no`` is the
+    1-based line number after the header, taken from the file order of a
+    single split: a directory file is a few megabytes, far below one split.
     """
     mapping = schemas.NASDAQ_FILE_COLUMNS if feed == "nasdaq" else schemas.OTHER_FILE_COLUMNS
     target = schemas.NASDAQ_DIRECTORY if feed == "nasdaq" else schemas.OTHER_DIRECTORY
-    raw_schema = StructType([StructField(h, StringType(), True) for h in mapping])
     raw = (
         spark.read.option("sep", "|")
         .option("header", True)
-        .option("enforceSchema", False)
-        .option("maxPartitionBytes", 1 << 30)
-        .schema(raw_schema)
+        .option("inferSchema", False)
         .csv(path)
         .coalesce(1)
     )
-    numbered = raw.withColumn("line_no", F.monotonically_increasing_id() + F.lit(1))
+    numbered = raw.withColumn("_line", F.monotonically_increasing_id() + F.lit(1))
+    present = set(raw.columns)
     cols = []
     for f in target.fields:
         header = next((h for h, c in mapping.items() if c == f.name), None)
         if f.name == "file_date":
             cols.append(F.lit(file_date).cast("date").alias("file_date"))
         elif f.name == "line_no":
-            cols.append(F.col("line_no").cast("bigint"))
-        elif header is not None:
-            cols.append(F.col(f"`{header}`").alias(f.name))
+            cols.append(F.col("_line").cast("bigint").alias("line_no"))
+        elif header is not None and header in present:
+            cols.append(F.col(f"`{header}`").cast(StringType()).alias(f.name))
         else:
             cols.append(F.lit(None).cast("string").alias(f.name))
     return numbered.select(*cols)
