@@ -20,17 +20,19 @@ def indicators_with_macd(bars: DataFrame, p: IndicatorParams = IndicatorParams()
     """Daily indicators plus EMA-fast, EMA-slow and the MACD columns per row.
 
     Both column sets come from the same bars and keys, so instead of joining
-    two window plans on (symbol, date) the EMA columns are added on the same
-    symbol partitioning: one shuffle, no join.
+    two window plans on (symbol, date) both are computed on one symbol
+    partitioning: the EMA and MACD columns first, on the narrow bar rows, then
+    the daily indicators carrying them along.  One shuffle, no join.
     """
-    daily = daily_indicators(bars, p)
+    fast, slow = f"ema_{p.macd_fast}", f"ema_{p.macd_slow}"
     spans = sorted({p.macd_fast, p.macd_slow})
-    with_rn = daily.withColumn("_rn", F.row_number().over(by_symbol()))
+    with_rn = bars.withColumn("_rn", F.row_number().over(by_symbol()))
     with_ema = add_emas(with_rn, "adj_close", {s: f"ema_{s}" for s in spans}, p.ema_lookback_mult, rn="_rn")
-    with_macd = with_ema.withColumn("macd", F.col(f"ema_{p.macd_fast}") - F.col(f"ema_{p.macd_slow}"))
+    with_macd = with_ema.withColumn("macd", F.col(fast) - F.col(slow))
     with_signal = add_emas(with_macd, "macd", {p.macd_signal: "macd_signal"}, p.ema_lookback_mult, rn="_rn")
-    out = with_signal.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
-    return out.select(*daily_columns(p), f"ema_{p.macd_fast}", f"ema_{p.macd_slow}", "macd", "macd_signal", "macd_hist")
+    with_hist = with_signal.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
+    carried = (fast, slow, "macd", "macd_signal", "macd_hist")
+    return daily_indicators(with_hist, p, carry=carried).select(*daily_columns(p), *carried)
 
 
 def _date(d: Column | dt.date | str | None, default: Column) -> Column:
@@ -71,8 +73,15 @@ def chart_dataset(
     end: Column | dt.date | str | None = None,
     p: IndicatorParams = IndicatorParams(),
 ) -> DataFrame:
-    """Indicator and MACD columns for a date range, ordered by symbol and date."""
-    rows = date_range(indicators_with_macd(bars, p), bars, symbols, start, end)
+    """Indicator and MACD columns for a date range, ordered by symbol and date.
+
+    The bars are range-partitioned by symbol before the windows: that one
+    exchange clusters each symbol for the windows and already orders the
+    partitions for the final sort, so the ordered result needs no second
+    shuffle and no sampling pass over the windowed rows.
+    """
+    ranged = bars.repartitionByRange("symbol")
+    rows = date_range(indicators_with_macd(ranged, p), bars, symbols, start, end)
     return rows.orderBy("symbol", "date")
 
 

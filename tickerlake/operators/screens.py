@@ -90,13 +90,17 @@ def trend_thresholds(stats: DataFrame, s: ScreenParams = ScreenParams()) -> Data
     return stats.where(passes_thresholds(s)).select("symbol", "n", "n_strong")
 
 
-def screen_eligibility(stats: DataFrame, catalog: DataFrame, stocks_only: bool = True) -> DataFrame:
-    """Active, non-ETF catalog symbols (common stocks only by default); nulls fail."""
+def eligible_securities(catalog: DataFrame, stocks_only: bool = True) -> DataFrame:
+    """Active, non-ETF catalog entries (common stocks only by default); nulls fail."""
     cond = F.col("is_active").eqNullSafe(True) & F.col("is_etf").eqNullSafe(False)
     if stocks_only:
         cond = cond & F.col("security_type").eqNullSafe("stock")
-    eligible = catalog.where(cond).select("symbol", "name", "security_type")
-    return stats.select("symbol").join(eligible, "symbol")
+    return catalog.where(cond).select("symbol", "name", "security_type")
+
+
+def screen_eligibility(stats: DataFrame, catalog: DataFrame, stocks_only: bool = True) -> DataFrame:
+    """Screened symbols that are eligible catalog entries, with name and type."""
+    return stats.select("symbol").join(eligible_securities(catalog, stocks_only), "symbol")
 
 
 def rank_order() -> list[Column]:
@@ -113,8 +117,7 @@ def strong_trend(
     """Liquid stocks in a persistent, rising trend, in rank order."""
     stats = trend_stats(trailing_months(indicators, bars, s.months, p), p)
     passing = stats.where(passes_thresholds(s))
-    eligible = screen_eligibility(passing, catalog, s.stocks_only)
-    rows = passing.join(eligible.select("symbol", "name"), "symbol")
+    rows = passing.join(eligible_securities(catalog, s.stocks_only).select("symbol", "name"), "symbol")
     out = rows.select(
         "symbol", "name",
         round_half_away(F.lit(100.0) * F.col("n_strong") / F.col("n"), 1).alias("pct_strong"),
