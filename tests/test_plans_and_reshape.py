@@ -83,3 +83,31 @@ def test_keyed_frames_match_column_frames(spark):
     got = sorted((r["batch_id"], r["symbol"], r["close"], r["volume"]) for r in keyed_frames_to_long(keyed).collect())
     assert got == [(1, "AAA", 1.0, 100), (2, "ONE", 2.0, 7)]
     assert keyed_frames_to_long(keyed).where(F.col("close") == 0).count() == 0
+
+
+def test_dedupe_combines_copies_before_the_shuffle(spark):
+    from tickerlake.operators.bars import daily_store
+    from tickerlake.sources.landing import Landing
+
+    plan = _plan(daily_store(Landing(spark, data_dir("sf0.001")).daily_bars))
+    partial = plan.find("partial_max")
+    exchange = plan.find("Exchange hashpartitioning")
+    assert partial != -1 and exchange != -1 and partial > exchange, plan
+
+
+def test_hot_symbol_dedupes_to_one_row_per_date(spark):
+    from tickerlake.operators.bars import build_store
+
+    # One symbol rides along in every delivery: a third of all rows or more.
+    t0 = dt.datetime(2024, 3, 1, 18, 0)
+    rows = []
+    for batch in range(40):
+        for day in range(30):
+            d = dt.date(2024, 1, 1) + dt.timedelta(days=day)
+            rows.append((batch, day, t0 + dt.timedelta(hours=batch), "HOT", d, 1.0, 1.0, 1.0, float(batch), 1.0, 10))
+            if day < 5:
+                rows.append((batch, 100 + day, t0 + dt.timedelta(hours=batch), f"S{batch}", d, 1.0, 1.0, 1.0, 1.0, 1.0, 1))
+    stored = build_store(spark.createDataFrame(rows, schemas.DAILY_DELIVERIES).repartition(6), "daily")
+    hot = stored.where("symbol = 'HOT'").collect()
+    assert len(hot) == 30 and all(r["close"] == 39.0 for r in hot)
+    assert stored.count() == 30 + 40 * 5

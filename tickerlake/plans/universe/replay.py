@@ -17,25 +17,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.functions.text import canonical_symbol
 from tickerlake.operators.universe import build_universe, update_universe
+from tickerlake.sources.directory import directory_scan, drop_test_issues
 from tickerlake.sources.store import path_exists
 
 
 def apply_day(
     catalog: DataFrame, nasdaq: DataFrame, other: DataFrame, day: dt.date, now: dt.datetime | None = None
-) -> tuple[DataFrame, bool]:
-    """One day's update; returns (catalog, applied).  A day without listings is refused."""
+) -> DataFrame:
+    """One day's update of the catalog from that day's listings (06:00 of the day by default)."""
     listings = build_universe(nasdaq, other, day)
-    if listings.isEmpty():
-        return catalog, False
     stamp = now or dt.datetime.combine(day, dt.time(6, 0))
-    return update_universe(catalog, listings, day, stamp, refuse_empty=False), True
+    return update_universe(catalog, listings, day, stamp, refuse_empty=False)
+
 
+def listing_days(nasdaq: DataFrame, other: DataFrame) -> list[dt.date]:
+    """File days, ascending, on which the feeds hold at least one usable listing.
 
-def directory_days(nasdaq: DataFrame, other: DataFrame) -> list[dt.date]:
-    """Distinct file days of both feeds, ascending (one per trading day landed)."""
-    days = nasdaq.select("file_date").unionByName(other.select("file_date")).distinct().orderBy("file_date")
-    return [r["file_date"] for r in days.collect() if r["file_date"] is not None]
+    Days without listings are refused by the update, so they are skipped.  The
+    list has one entry per landed trading day: bounded by the calendar.
+    """
+    usable = (
+        drop_test_issues(directory_scan(nasdaq, other))
+        .where(F.col("first_field").isNotNull())
+        .where(canonical_symbol("first_field") != "")
+        .select("file_date")
+        .distinct()
+        .orderBy("file_date")
+    )
+    return [r["file_date"] for r in usable.collect() if r["file_date"] is not None]
 
 
 def _snapshot(folder: str, day: dt.date) -> str:
@@ -47,15 +58,10 @@ def replay_catalog(
 ) -> DataFrame:
     """Apply every directory day in order onto ``catalog``; resumable from ``folder``."""
     current = catalog.select(*schemas.columns(schemas.SECURITIES))
-    for day in directory_days(nasdaq, other):
+    for day in listing_days(nasdaq, other):
         snap = _snapshot(folder, day)
-        if path_exists(spark, posixpath.join(snap, "_SUCCESS")):
-            current = spark.read.schema(schemas.SECURITIES).parquet(snap)
-            continue
-        updated, applied = apply_day(current, nasdaq, other, day)
-        if not applied:
-            continue
-        updated.write.mode("overwrite").parquet(snap)
+        if not path_exists(spark, posixpath.join(snap, "_SUCCESS")):
+            apply_day(current, nasdaq, other, day).write.mode("overwrite").parquet(snap)
         current = spark.read.schema(schemas.SECURITIES).parquet(snap)
     return current.select(*schemas.columns(schemas.SECURITIES))
 
