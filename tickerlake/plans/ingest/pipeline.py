@@ -52,6 +52,8 @@ def outcomes_for(landing: Landing, batches: DataFrame, interval: str, symbols: D
 def run_load(store: MarketStore, interval: str, deliveries: DataFrame, outcomes: DataFrame, log: bool = True) -> LoadReport:
     """Merge bars, then upsert the outcomes into the log, then report counts."""
     store.merge_bars(interval, clean_deliveries(deliveries, interval))
+    # One row per request and symbol: small next to the bars, and used twice below.
+    outcomes = outcomes.checkpoint(eager=True)
     if log:
         store.replace_load_log(apply_outcomes(store.load_log(), outcomes))
     row = load_counts(outcomes).first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tickerlake.operators.indicators import daily_indicators
 from tickerlake.plans.indicators.jobs import DAILY_VIEW, EMA_VIEW
 from tickerlake.sources.landing import Landing
 
+_log = logging.getLogger(__name__)
+
 
 def chart_dataset(
     spark: SparkSession, root: str, symbols: Iterable[str] | None = None, start: str | None = None, end: str | None = None
@@ -44,8 +47,13 @@ def views_present(spark: SparkSession) -> dict[str, bool]:
 
 
 def status_report(spark: SparkSession, root: str) -> DataFrame:
-    """Active securities, stored bar counts and load-log counts by interval and status."""
+    """Active securities, stored bar counts and load-log counts by interval and status.
+
+    Which indicator views exist is logged from the session catalog; no view
+    row is read for it.
+    """
     landing = Landing(spark, root)
+    _log.info("indicator views present: %s", views_present(spark))
     return ops.status_rows(
         spark,
         landing.security_catalog,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import universe as ops
-from tickerlake.plans.universe.replay import replay_catalog
+from tickerlake.plans.universe.replay import replay_catalog, update_stored_catalog
 from tickerlake.session import fresh_folder
 from tickerlake.sources import directory
 from tickerlake.sources.landing import Landing
@@ -90,12 +92,19 @@ def deactivate_delisted(spark: SparkSession, root: str, day: str | None = None,
 
 
 def update_universe(spark: SparkSession, root: str, day: str | None = None, now: str | None = None) -> DataFrame:
-    """Apply one day's listings, replace the stored catalog and read it back."""
+    """Apply one day's listings (default: the earliest day) to a stored copy of the catalog.
+
+    The update replaces the stored catalog, reports the active count and is
+    refused, leaving the catalog unchanged, on a day without listings.
+    """
     n, o, landing = _feeds(spark, root)
-    d = _day_or_first(n, o, day)
-    updated = ops.update_universe(landing.security_catalog, ops.build_universe(n, o, d), d, now)
+    d = dt.date.fromisoformat(day) if day else min(
+        r[0] for r in n.select("file_date").unionByName(o.select("file_date")).distinct().collect() if r[0] is not None
+    )
+    stamp = dt.datetime.fromisoformat(now) if now else None
     store = MarketStore(spark, fresh_folder(spark, "store"))
-    store.replace_securities(updated)
+    store.replace_securities(landing.security_catalog)
+    update_stored_catalog(store, n, o, d, stamp)
     return store.securities()
 
 

@@ -11,6 +11,7 @@ calendar, not by the data.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from tickerlake.operators.universe import build_universe, update_universe
 from tickerlake.sources.directory import directory_scan, drop_test_issues
 from tickerlake.sources.store import path_exists
 
+_log = logging.getLogger(__name__)
+
 
 def apply_day(
     catalog: DataFrame, nasdaq: DataFrame, other: DataFrame, day: dt.date, now: dt.datetime | None = None
@@ -68,3 +71,24 @@ def replay_catalog(
 
 def active_count(catalog: DataFrame) -> int:
     return catalog.where(F.col("is_active").eqNullSafe(True)).count()
+
+
+def update_stored_catalog(
+    store, nasdaq: DataFrame, other: DataFrame, day: dt.date, now: dt.datetime | None = None,
+    catalog: DataFrame | None = None,
+) -> int | None:
+    """Apply one day's listings to the stored catalog, replace it and return the active count.
+
+    A day without listings is refused: the stored catalog stays as it was and
+    None is returned.
+    """
+    listings = build_universe(nasdaq, other, day)
+    if listings.isEmpty():
+        _log.warning("no listings on %s: catalog update refused", day)
+        return None
+    current = store.securities() if catalog is None else catalog
+    stamp = now or dt.datetime.combine(day, dt.time(6, 0))
+    store.replace_securities(update_universe(current, listings, day, stamp, refuse_empty=False))
+    active = active_count(store.securities())
+    _log.info("catalog updated for %s: %d active securities", day, active)
+    return active
