@@ -53,6 +53,11 @@ def drop_missing_close(df: DataFrame) -> DataFrame:
     return df.where(is_present("close"))
 
 
+def dated_rows(deliveries: DataFrame) -> DataFrame:
+    """Delivered rows that reach the stored table: the same set of dates, no shuffle needed."""
+    return drop_missing_close(deliveries).select("date")
+
+
 def to_market_time(df: DataFrame, column: str = "ts") -> DataFrame:
     """Replace a zoned bar time by New York wall-clock time without zone."""
     dtype = df.schema[column].dataType

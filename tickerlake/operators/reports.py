@@ -52,6 +52,9 @@ def date_range(
 ) -> DataFrame:
     """Rows of the given symbols (upper-cased) between two dates, inclusive.
 
+    ``bars`` supplies the default end date, its greatest ``date``: the stored
+    bars or any frame with the same dates, such as the valid deliveries.
+
     Applied to indicator rows after they are computed on full history; the
     symbol predicate is on the window partition key, so Catalyst pushes it
     through the windows down to the Parquet scan.  Defaults: all symbols, the
@@ -72,6 +75,7 @@ def chart_dataset(
     start: Column | dt.date | str | None = None,
     end: Column | dt.date | str | None = None,
     p: IndicatorParams = IndicatorParams(),
+    dates: DataFrame | None = None,
 ) -> DataFrame:
     """Indicator and MACD columns for a date range, ordered by symbol and date.
 
@@ -81,7 +85,7 @@ def chart_dataset(
     shuffle and no sampling pass over the windowed rows.
     """
     ranged = bars.repartitionByRange("symbol")
-    rows = date_range(indicators_with_macd(ranged, p), bars, symbols, start, end)
+    rows = date_range(indicators_with_macd(ranged, p), bars if dates is None else dates, symbols, start, end)
     return rows.orderBy("symbol", "date")
 
 
@@ -91,9 +95,10 @@ def symbol_range_slice(
     start: Column | dt.date | str | None = None,
     end: Column | dt.date | str | None = None,
     p: IndicatorParams = IndicatorParams(),
+    dates: DataFrame | None = None,
 ) -> DataFrame:
     """One symbol's daily indicator rows between two dates, after full-history computation."""
-    return date_range(daily_indicators(bars, p), bars, [symbol], start, end)
+    return date_range(daily_indicators(bars, p), bars if dates is None else dates, [symbol], start, end)
 
 
 def cross_events(indicators: DataFrame) -> DataFrame:

@@ -20,7 +20,12 @@ from tickerlake.params import IndicatorParams, ScreenParams
 
 
 def latest_date(bars: DataFrame) -> Column:
-    """Scalar subquery: the table-wide latest stored bar date."""
+    """Scalar subquery: the table-wide latest bar date.
+
+    Pass the stored bars, or the delivered rows with a close (``dated_rows``):
+    both hold the same dates, and the deliveries need no deduplication
+    shuffle to find the greatest one.
+    """
     return bars.select(F.max("date")).scalar()
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import reports as ops
-from tickerlake.operators.bars import daily_store, hourly_store
+from tickerlake.operators.bars import dated_rows, daily_store, hourly_store
 from tickerlake.operators.ema import ema_indicators
 from tickerlake.operators.indicators import daily_indicators
 from tickerlake.plans.indicators.jobs import DAILY_VIEW, EMA_VIEW
@@ -20,13 +20,15 @@ _log = logging.getLogger(__name__)
 def chart_dataset(
     spark: SparkSession, root: str, symbols: Iterable[str] | None = None, start: str | None = None, end: str | None = None
 ) -> DataFrame:
-    return ops.chart_dataset(daily_store(Landing(spark, root).daily_bars), symbols, start, end)
+    deliveries = Landing(spark, root).daily_bars
+    return ops.chart_dataset(daily_store(deliveries), symbols, start, end, dates=dated_rows(deliveries))
 
 
 def symbol_range_slice(
     spark: SparkSession, root: str, symbol: str = "qmx", start: str | None = None, end: str | None = None
 ) -> DataFrame:
-    return ops.symbol_range_slice(daily_store(Landing(spark, root).daily_bars), symbol, start, end)
+    deliveries = Landing(spark, root).daily_bars
+    return ops.symbol_range_slice(daily_store(deliveries), symbol, start, end, dates=dated_rows(deliveries))
 
 
 def cross_events(spark: SparkSession, root: str) -> DataFrame:

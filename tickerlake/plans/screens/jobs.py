@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas
 from tickerlake.operators import screens as ops
-from tickerlake.operators.bars import daily_store
+from tickerlake.operators.bars import daily_store, dated_rows
 from tickerlake.operators.indicators import daily_indicators
 from tickerlake.params import ScreenParams
 from tickerlake.session import fresh_folder
@@ -15,19 +15,20 @@ from tickerlake.sources.landing import Landing
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Landing]:
+    """(dates, indicators, landing): dates are the delivered rows that reach the store."""
     landing = Landing(spark, root)
     bars = daily_store(landing.daily_bars)
-    return bars, daily_indicators(bars), landing
+    return dated_rows(landing.daily_bars), daily_indicators(bars), landing
 
 
 def trailing_months(spark: SparkSession, root: str, months: int = 6) -> DataFrame:
-    bars, ind, _ = _inputs(spark, root)
-    return ops.trailing_months(ind, bars, months)
+    dates, ind, _ = _inputs(spark, root)
+    return ops.trailing_months(ind, dates, months)
 
 
 def trend_stats(spark: SparkSession, root: str, months: int = 6) -> DataFrame:
-    bars, ind, _ = _inputs(spark, root)
-    return ops.trend_stats(ops.trailing_months(ind, bars, months))
+    dates, ind, _ = _inputs(spark, root)
+    return ops.trend_stats(ops.trailing_months(ind, dates, months))
 
 
 def trend_metrics(spark: SparkSession, root: str, months: int = 6) -> DataFrame:
@@ -40,16 +41,16 @@ def trend_thresholds(spark: SparkSession, root: str, **params) -> DataFrame:
 
 
 def screen_eligibility(spark: SparkSession, root: str, months: int = 6, stocks_only: bool = True) -> DataFrame:
-    bars, ind, landing = _inputs(spark, root)
-    stats = ops.trend_stats(ops.trailing_months(ind, bars, months))
+    dates, ind, landing = _inputs(spark, root)
+    stats = ops.trend_stats(ops.trailing_months(ind, dates, months))
     return ops.screen_eligibility(stats, landing.security_catalog, stocks_only)
 
 
 def strong_trend_screen(spark: SparkSession, root: str, **params) -> DataFrame:
     """Liquid common stocks in a persistent, rising trend, in rank order."""
     s = ScreenParams(**params)
-    bars, ind, landing = _inputs(spark, root)
-    return ops.strong_trend(ind, bars, landing.security_catalog, s)
+    dates, ind, landing = _inputs(spark, root)
+    return ops.strong_trend(ind, dates, landing.security_catalog, s)
 
 
 def screen_top_k(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -64,10 +65,10 @@ def screen_csv_export(spark: SparkSession, root: str, path: str | None = None, *
 
 
 def oversold_screen(spark: SparkSession, root: str) -> DataFrame:
-    bars, ind, _ = _inputs(spark, root)
-    return ops.oversold(ind, bars)
+    dates, ind, _ = _inputs(spark, root)
+    return ops.oversold(ind, dates)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    bars, ind, _ = _inputs(spark, root)
-    return ops.latest_snapshot(ind, bars)
+    dates, ind, _ = _inputs(spark, root)
+    return ops.latest_snapshot(ind, dates)
