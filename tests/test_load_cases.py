@@ -108,3 +108,20 @@ def test_global_rank_matches_sorted_order(spark):
     df = spark.createDataFrame([(s,) for s in symbols], "symbol STRING").repartition(7)
     ranked = ascending_rank(df, "symbol").collect()
     assert sorted((r["rank"], r["symbol"]) for r in ranked) == list(enumerate(sorted(symbols), start=1))
+
+
+def test_stale_symbols_counts_sessions_not_days(spark):
+    from frames import bars, trading_days
+    from tickerlake.operators.reports import stale_symbols
+
+    fresh = bars(spark, "A", [1.0] * 20)
+    lagging = bars(spark, "B", [1.0] * 13)
+    stored = fresh.unionByName(lagging)
+    catalog = spark.createDataFrame(
+        [(s, s, s, "NASDAQ", False, "stock", None, None, active, None, None, None)
+         for s, active in (("A", True), ("B", True), ("C", True), ("D", False))],
+        schemas.SECURITIES,
+    )
+    got = {r["symbol"]: (r["last_date"], r["bars_behind"]) for r in stale_symbols(catalog, stored, 5).collect()}
+    assert got == {"B": (trading_days(13)[-1], 7), "C": (None, None)}
+    assert {r["symbol"] for r in stale_symbols(catalog, stored, 7).collect()} == {"C"}

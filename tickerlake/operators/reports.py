@@ -171,3 +171,24 @@ def status_rows(spark, catalog: DataFrame, daily: DataFrame, hourly: DataFrame,
 
 def ema_only(rows: DataFrame, p: IndicatorParams = IndicatorParams()) -> DataFrame:
     return rows.select(*ema_columns(p))
+
+
+def stale_symbols(catalog: DataFrame, bars: DataFrame, max_behind: int = 5) -> DataFrame:
+    """Active symbols whose newest stored bar is more than ``max_behind`` trading days old.
+
+    Trading days are the distinct stored dates (a calendar-bounded table, one
+    row per day), so ``bars_behind`` counts sessions, not calendar days.
+    Active symbols without any stored bar are listed with nulls.
+    """
+    if max_behind < 0:
+        raise ValueError("max_behind must not be negative")
+    calendar = bars.select("date").distinct()
+    ranked = calendar.select("date", F.row_number().over(Window.orderBy("date")).alias("_day"))
+    last = bars.groupBy("symbol").agg(F.max("date").alias("last_date"))
+    last = last.join(F.broadcast(ranked.withColumnRenamed("date", "last_date")), "last_date", "left")
+    latest = ranked.select(F.max("_day")).scalar()
+    active = catalog.where(F.col("is_active").eqNullSafe(True)).select("symbol").distinct()
+    rows = active.join(last, "symbol", "left").select(
+        "symbol", "last_date", (latest - F.col("_day")).cast("int").alias("bars_behind")
+    )
+    return rows.where(F.col("last_date").isNull() | (F.col("bars_behind") > max_behind))

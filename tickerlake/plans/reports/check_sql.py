@@ -17,7 +17,18 @@ def _zone(c: str, high: int, low: int) -> str:
     )
 
 
+STALE_SYMBOLS = f"""
+WITH {STORED_DAILY},
+calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM stored)),
+last AS (SELECT symbol, max(date) AS last_date FROM stored GROUP BY symbol),
+active AS (SELECT DISTINCT symbol FROM security_catalog WHERE is_active)
+SELECT a.symbol, l.last_date,
+  CAST((SELECT max(day) FROM calendar) - c.day AS INTEGER) AS bars_behind
+FROM active a LEFT JOIN last l USING (symbol) LEFT JOIN calendar c ON c.date = l.last_date
+WHERE l.last_date IS NULL OR (SELECT max(day) FROM calendar) - c.day > 5"""
+
 CHECKS = {
+    "stale_symbols": STALE_SYMBOLS,
     "chart_dataset": (
         f"WITH {JOINED} SELECT * FROM joined "
         f"WHERE date BETWEEN CAST({LATEST} - INTERVAL 1095 DAY AS DATE) AND {LATEST} ORDER BY symbol, date"

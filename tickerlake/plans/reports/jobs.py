@@ -63,3 +63,9 @@ def status_report(spark: SparkSession, root: str) -> DataFrame:
         hourly_store(landing.hourly_bars),
         landing.load_journal,
     )
+
+
+def stale_symbols(spark: SparkSession, root: str, max_behind: int = 5) -> DataFrame:
+    """Active catalog symbols lagging the latest stored trading day by more than max_behind sessions."""
+    landing = Landing(spark, root)
+    return ops.stale_symbols(landing.security_catalog, daily_store(landing.daily_bars), max_behind)
