@@ -95,7 +95,7 @@ class BarStreamLoader:
         outcomes = outcomes_from(reqs, self._read("delivered", _STATE))
         self.store.replace_load_log(apply_outcomes(self._read("journal", schemas.LOAD_LOG), outcomes))
 
-    def run(self, source: DataFrame, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    def run(self, source: DataFrame, checkpoint: str) -> None:
         """Consume everything landed, then stop; restarts resume from ``checkpoint``."""
         self.start_journal()
         query = (
