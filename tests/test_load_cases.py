@@ -125,3 +125,32 @@ def test_stale_symbols_counts_sessions_not_days(spark):
     got = {r["symbol"]: (r["last_date"], r["bars_behind"]) for r in stale_symbols(catalog, stored, 5).collect()}
     assert got == {"B": (trading_days(13)[-1], 7), "C": (None, None)}
     assert {r["symbol"] for r in stale_symbols(catalog, stored, 7).collect()} == {"C"}
+
+
+def test_negative_limits_are_refused(spark):
+    import pytest
+
+    from tickerlake.operators.loads import first_n
+    from tickerlake.params import ScreenParams
+
+    with pytest.raises(ValueError):
+        ScreenParams(limit=-1)
+    with pytest.raises(ValueError):
+        first_n(_catalog(spark, ["A"]).select("symbol"), -1)
+    assert ScreenParams(limit=0).limit == 0
+
+
+def test_price_feed_period_and_as_of(spark):
+    from tickerlake.operators.loads import price_feed_scan
+
+    rows = [
+        (1, i, T0, sym, dt.date(2024, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0, 1.0, 1.0, 1)
+        for i in range(10) for sym in ("A", "B")
+    ] + [(2, 99, T0, "A", dt.date(2024, 1, 3), 1.0, 1.0, 1.0, float("nan"), 1.0, 1)]
+    bars = _daily(spark, rows)
+    active = _catalog(spark, ["A"])
+    got = price_feed_scan(bars, active, "2024-01-05", 3).collect()
+    assert sorted({r["date"] for r in got}) == [dt.date(2024, 1, 3), dt.date(2024, 1, 4), dt.date(2024, 1, 5)]
+    assert {r["symbol"] for r in got} == {"A"} and len(got) == 4
+    assert price_feed_scan(bars, active, None, "5d").count() == 5
+    assert price_feed_scan(bars, active, "2024-01-10", "1y").count() == 11
