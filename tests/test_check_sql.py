@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, data_dir, run_sql
-from tickerlake.plans import sql_checks
+from tickerlake.plans import sql_index
 from tickerlake.plans.indicators import jobs as indicator_jobs
 from tickerlake.plans.ingest import jobs as ingest_jobs
 from tickerlake.plans.reports import jobs as report_jobs
@@ -13,7 +13,7 @@ from tickerlake.streaming import bar_stream
 
 MODULES = (indicator_jobs, ingest_jobs, universe_jobs, screen_jobs, report_jobs, bar_stream)
 ORDERED = {"strong_trend_screen", "screen_csv_export", "screen_top_k", "oversold_screen", "load_log_summary", "chart_dataset"}
-CHECKS = sql_checks.all_sql()
+CHECKS = sql_index.all_sql()
 
 
 def job(name):
