@@ -14,7 +14,16 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import byte_pairs, credentials, licences, packing, quality, url_filter
+from tickerlake.llm import (
+    byte_pairs,
+    credentials,
+    licences,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    url_filter,
+)
 
 # Decisions made by hand; the classifier judges the URLs that none covers.
 URL_RULES = {
@@ -125,3 +134,14 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest embeddings to every hundredth one, searched among all."""
+    vectors = neighbours.usable_vectors(read_table(spark, folder, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

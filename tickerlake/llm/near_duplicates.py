@@ -187,11 +187,13 @@ def near_duplicates(
         .select("doc_id", "group", "copies", "block", "blocks", "shard")
     )
 
+    names = [*placed.columns, "grams"]
+
     def with_sets(columns: list) -> pa.RecordBatch:
         shingles = Shingles(n)
         *rest, texts = columns
         sets = [shingles.of(text).view(np.int64) for text in texts.to_pylist()]
-        return pa.RecordBatch.from_arrays([*rest, pa.array(sets, pa.list_(pa.int64()))], names=[*placed.columns, "grams"])
+        return pa.RecordBatch.from_arrays([*rest, pa.array(sets, pa.list_(pa.int64()))], names=names)
 
     described = map_rows(
         placed.join(text_bytes(docs), "doc_id"),
@@ -215,6 +217,8 @@ def near_duplicates(
         for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
             left, right = np.flatnonzero(block[part] == low), np.flatnonzero(block[part] == high)
             links = linked([values[ends[k] : ends[k + 1]] for k in part], left, right, threshold)
+            if low == high:
+                np.fill_diagonal(links, True)
             n_links = np.zeros(len(part), np.int64)
             n_links[left] = links @ copies[part[right]]
             if low == high:

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.llm.stored import stored
+
 VECTORS = "vec_id long, vector array<double>"
 
 
@@ -139,30 +141,35 @@ def nearest_neighbours(
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     tree = KMeansTree().fit(sample).calibrate(sample, k, recall)
-    if len(sample) < most_sampled and len(sample) <= 4 * k * tree.visits:
-        tree.visits = tree.n_leaves
 
     def file(batches):
         for batch in batches:
             values = np.array(batch.column("vector").to_pylist(), float).reshape(batch.num_rows, -1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tree.leaf_of(values))], names=["vec_id", "vector", "leaf"])
 
+    filed = stored(vectors.mapInArrow(file, VECTORS + ", leaf long"), "filed")
+    # One row per leaf, and the tree bounds their number.
+    bins = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / most_in_bin).cast("int").alias("bins"))
+    bins = F.broadcast(bins)
+    held = np.zeros(tree.n_leaves, np.int64)
+    for row in filed.groupBy("leaf").count().collect():
+        held[row["leaf"]] = row["count"]
     def visit(batches):
         for batch in batches:
             values = np.array(batch.column("vector").to_pylist(), float).reshape(batch.num_rows, -1)
-            leaves = [tree.best_leaves(v, tree.visits) for v in values]
+            leaves = []
+            for vector in values:
+                walk = tree.best_leaves(vector, tree.n_leaves)
+                enough = int(np.searchsorted(np.cumsum(held[walk]), k, "right")) + 1
+                leaves.append(walk[: max(tree.visits, enough)])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "vector", "leaves"])
 
-    filed = vectors.mapInArrow(file, VECTORS + ", leaf long")
-    # One row per leaf, and the tree bounds their number.
-    bins = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / most_in_bin).cast("int").alias("bins"))
-    bins = F.broadcast(bins)
     placed = filed.join(bins, "leaf").withColumn("bin", F.pmod(F.xxhash64("vec_id"), F.col("bins")).cast("int"))
     asked = (
         queries.mapInArrow(visit, VECTORS + ", leaves array<long>")
         .select("vec_id", "vector", F.explode("leaves").alias("leaf"))
-        .join(bins, "leaf")
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
+        .join(bins.toDF("leaf", "n_bins"), "leaf")
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)))
     )
 
     def search(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
