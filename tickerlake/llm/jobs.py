@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from tickerlake.llm import (
     byte_pairs,
     credentials,
+    language_model,
     licences,
     near_duplicates,
     neighbours,
     packing,
     quality,
+    repeats,
     url_filter,
 )
 
@@ -145,3 +147,15 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest embeddings to every hundredth one, searched among all."""
     vectors = neighbours.usable_vectors(read_table(spark, folder, "embeddings"))
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every text; a fifth of the documents is not learnt from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 50 bytes that earlier ones hold."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

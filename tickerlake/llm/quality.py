@@ -134,24 +134,22 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     return rows.select(F.transform("rows", lambda r: share(r, "n_good") - share(r, "n")).alias("weights"))
 
 
-def judge_quality(
+def verdict(
     docs: DataFrame,
     trusted: DataFrame,
     least_words: int = 50,
     most_repeated_percent: int = 50,
     least_score: float = -0.5,
-) -> DataFrame:
-    """Rule counts, ``base_failed``, ``score`` and ``kept`` of each document.
+) -> Column:
+    """A column over ``docs`` with the counts, ``score``, ``base_failed`` and ``kept``.
 
     A document is kept if it has enough words, few enough in repeated windows,
     and a mean log ratio of at least ``least_score`` per n-gram. Null and empty
     texts have no words and score 0; repeated rows count and are judged one by
-    one. Without any trusted document only the rules decide. Of ``docs``, only
-    ``doc_id`` and ``text`` are read.
+    one. Without any trusted document only the rules decide.
     """
-    docs = docs.select("doc_id", "text")
     # One number per bucket, however large the corpus; the plan carries them as a constant.
-    numbers = bucket_weights(docs, trusted).first()["weights"]
+    numbers = bucket_weights(docs.select("doc_id", "text"), trusted).first()["weights"]
     weights = F.split(F.lit(" ".join(f"{n:.4f}" for n in numbers)), " ").cast("array<double>")
 
     def mean_weight(grams: Column) -> Column:
@@ -161,25 +159,34 @@ def judge_quality(
         )
         return F.when(F.size(grams) == 0, 0.0).otherwise(total / (2 * F.size(grams)))
 
-    judged = docs.select(
-        "doc_id",
-        rule_counts(F.col("text")).alias("counts"),
-        let(gram_buckets(F.col("text")), mean_weight).alias("score"),
-    ).select(
-        "doc_id",
-        F.col("counts.words.n").cast("long").alias("n_words"),
-        *[F.col(f"counts.{c}").cast("long").alias(c) for c in ("word_chars", "n_symbols", "n_dup_lines")],
-        F.col("counts.words.repeated").alias("n_repeat_words"),
-        "score",
-    )
-    failed = (F.col("n_words") < least_words) | (
-        100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
-    )
-    return judged.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= least_score)
+    def judged(found: Column) -> Column:
+        n, repeated, score = found["counts"]["words"]["n"], found["counts"]["words"]["repeated"], found["score"]
+        failed = (n < least_words) | (100 * repeated > most_repeated_percent * n)
+        return F.struct(
+            n.cast("long").alias("n_words"),
+            *[found["counts"][c].cast("long").alias(c) for c in ("word_chars", "n_symbols", "n_dup_lines")],
+            repeated.alias("n_repeat_words"),
+            failed.alias("base_failed"),
+            (~failed & (score >= least_score)).alias("kept"),
+            score.alias("score"),
+        )
+
+    text = F.col("text")
+    return let(
+        F.struct(rule_counts(text).alias("counts"), let(gram_buckets(text), mean_weight).alias("score")), judged
     )
 
 
+def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``doc_id`` and the fields of ``verdict``; other columns are not read."""
+    return docs.select("doc_id", verdict(docs, trusted).alias("verdict")).select("doc_id", "verdict.*")
+
+
+def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the verdict keeps, with all their columns."""
+    return docs.where(verdict(docs, trusted)["kept"])
+
+
 def trusted_documents(labels: DataFrame, most: int = 20_000) -> DataFrame:
     """``doc_id`` of at most ``most`` documents labelled good and harmless.
 
