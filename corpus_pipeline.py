@@ -14,11 +14,10 @@ from tickerlake.llm.jobs import read_table, read_tokenizer
 from tickerlake.llm.stored import stored
 
 
-def with_text(docs: DataFrame, text) -> DataFrame:
-    """``docs`` with a new ``text``, and ``n_chars`` to match where there is one."""
+def with_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, where there is one, to match a new ``text``."""
     kinds = dict(docs.dtypes)
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast(kinds["n_chars"])) if "n_chars" in kinds else changed
+    return docs.withColumn("n_chars", F.length("text").cast(kinds["n_chars"])) if "n_chars" in kinds else docs
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,14 +33,14 @@ def near_duplicate_join(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that earlier documents hold; a character cut in half is replaced."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("document")))
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    return with_text(cut, text).select(docs.columns)
+    return with_text(cut.select(F.col("document").withField("text", text).alias("document")).select("document.*"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask secrets."""
-    return with_text(credentials.mask_secrets(docs), F.col("text"))
+    return with_text(credentials.mask_secrets(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
