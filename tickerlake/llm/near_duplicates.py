@@ -196,7 +196,7 @@ def near_duplicates(
         return pa.RecordBatch.from_arrays([*rest, pa.array(sets, pa.list_(pa.int64()))], names=names)
 
     described = map_rows(
-        placed.join(text_bytes(docs), "doc_id"),
+        placed.hint("merge").join(text_bytes(docs), "doc_id"),
         with_sets,
         "doc_id long, group long, copies long, block int, blocks int, shard long, grams array<long>",
         at_once=200,
