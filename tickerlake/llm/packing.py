@@ -35,8 +35,8 @@ class WordTokens:
     """
 
     def __init__(self, definition: str):
-        self.words = Memo(self._word)
-        self.stems = Memo(self._encode)
+        self.words = Memo(self._word, 600_000)
+        self.stems = Memo(self._encode, 600_000)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
 
