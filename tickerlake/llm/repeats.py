@@ -136,24 +136,40 @@ def repeated_spans(docs: DataFrame, length: int = 50, slot_bits: int = 29, shard
     shards = max(1, math.ceil(n_runs * 2 * length / 4 / shard_bytes))
 
     def shared_runs(columns: list) -> pa.RecordBatch:
+        """The runs of many texts as one compressed table for each shard."""
         bits = np.frombuffer(shared.value, np.uint8)
-        ids, marks, hashes, begins, strings = [], [], [], [], []
+        parts: list = []
         for doc_id, text_id, text in zip(*[c.to_pylist() for c in columns]):
             least, first, last = runs_of(text, length)
             slot = least >> np.uint64(64 - slot_bits)
             kept = np.flatnonzero(bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1)
-            ids += [doc_id] * len(kept)
-            marks += [text_id] * len(kept)
-            hashes.append(least[kept].view(np.int64))
-            begins.append(first[kept])
-            strings += [text[a : b + length] for a, b in zip(first[kept].tolist(), last[kept].tolist())]
+            strings = [text[a : b + length] for a, b in zip(first[kept].tolist(), last[kept].tolist())]
+            parts.append((np.full(len(kept), doc_id), np.full(len(kept), text_id), least[kept], first[kept], strings))
+        doc, text_id, least, start, strings = zip(*parts)
+        least = np.concatenate(least)
+        shard = (least % np.uint64(shards)).astype(np.int64)
+        rows = pa.table({
+            "doc_id": np.concatenate(doc), "text_id": np.concatenate(text_id),
+            # Equal runs have equal hashes; a few bits more or less only sort more.
+            "hash": (least >> np.uint64(8)).astype(np.uint32), "start": np.concatenate(start).astype(np.int64),
+            "run": pa.array([s for part in strings for s in part], pa.binary()),
+        })
+        # Copies side by side take little room.
+        order = np.lexsort((rows["hash"].to_numpy(), shard))
+        rows, cuts = rows.take(order), np.flatnonzero(np.diff(shard[order])) + 1
+        edges = [0, *cuts.tolist(), len(order)] if len(order) else [0]
+        packed = []
+        for a, b in zip(edges[:-1], edges[1:]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(rows.slice(a, b - a).combine_chunks())
+            packed.append(sink.getvalue().to_pybytes())
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(marks, pa.int64()), pa.array(np.concatenate(hashes)),
-             pa.array(np.concatenate(begins), pa.int64()), pa.array(strings, pa.binary())],
-            names=["doc_id", "text_id", "hash", "start", "run"],
+            [pa.array(shard[order][edges[:-1]], pa.int64()), pa.array(packed, pa.binary())], names=["shard", "runs"]
         )
 
     def compare(table: pa.Table) -> pa.Table:
+        table = pa.concat_tables([pa.ipc.open_stream(packed).read_all() for packed in table["runs"].to_pylist()])
         encoded = table["run"].combine_chunks().dictionary_encode()
         run, runs = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
         doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
@@ -166,7 +182,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, slot_bits: int = 29, shard
         sizes = np.array([len(r) for r in runs])
         stops = [start[again] + sizes[run[again]]]
         # Different runs under one hash may still share windows.
-        hash_of = np.zeros(len(runs), np.int64)
+        hash_of = np.zeros(len(runs), np.uint32)
         hash_of[run] = hashes
         _, same, times = np.unique(hash_of, return_inverse=True, return_counts=True)
         mixed_runs = np.flatnonzero(times[same] > 1)
@@ -190,8 +206,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, slot_bits: int = 29, shard
         })
 
     found = (
-        map_rows(texts, shared_runs, "doc_id long, text_id long, hash long, start long, run binary", at_once=500)
-        .withColumn("shard", F.pmod("hash", F.lit(shards)))
+        map_rows(texts, shared_runs, "shard long, runs binary", at_once=5000)
         .groupBy("shard")
         .applyInArrow(compare, "doc_id long, text_id long, start long, stop long")
     )
