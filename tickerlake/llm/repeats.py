@@ -119,7 +119,7 @@ def repeated_windows(runs: list[bytes], least_doc: np.ndarray, length: int) -> t
     return run[found], found - (stops[run[found]] - 1 - sizes[run[found]])
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, slot_bits: int = 29, shard_bytes: int = 16_000_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, slot_bits: int = 29, shard_bytes: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``text_id`` and ``spans``, the byte ranges to remove, of documents that have any.
 
     ``text_id`` tells apart rows that share an id. Spans are sorted, apart from
