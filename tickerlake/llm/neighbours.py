@@ -137,9 +137,9 @@ def nearest_neighbours(
     leaves visited, the walk goes on through all leaves.
     """
     sampled = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_sampled).select("vector").collect()
-    sample = np.array([row["vector"] for row in sampled], float).reshape(len(sampled), -1)
-    if not len(sample):
+    if not sampled:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    sample = np.array([row["vector"] for row in sampled], float)
     tree = KMeansTree().fit(sample).calibrate(sample, k, recall)
 
     def file(batches):
