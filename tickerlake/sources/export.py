@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Blanks at the edges and line breaks belong to a value; null and empty text differ.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "nullValue": "\\N",
+}
 
 
 def write_ranked_csv(df: DataFrame, path: str, order: list[Column]) -> None:
@@ -16,7 +25,7 @@ def write_ranked_csv(df: DataFrame, path: str, order: list[Column]) -> None:
     (RFC 4180) and values with commas or quotes are quoted.  An empty result
     writes the header only.
     """
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

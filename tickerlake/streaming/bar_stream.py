@@ -111,11 +111,11 @@ class BarStreamLoader:
 def delivery_stream(
     spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed delivery files named ``<table>*.parquet`` in ``folder`` as a stream."""
-    reader = spark.readStream.schema(LANDED_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Landed deliveries named ``<table>*.parquet`` in ``folder``, files or folders of part files, as a stream."""
+    reader = spark.readStream.schema(LANDED_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(posixpath.join(folder, f"{table}*.parquet"))
 
 
 def stream_load(
