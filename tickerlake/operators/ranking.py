@@ -1,10 +1,10 @@
 """Global ascending rank without funnelling the data through one task.
 
 A ``row_number()`` over an unpartitioned window moves every row into a single
-partition.  Here the rows are range-partitioned and sorted, each row takes
-its position inside its partition from ``monotonically_increasing_id`` (the
-low 33 bits), and a per-partition count table, at most one row per shuffle
-partition, supplies the offsets through a broadcast join.
+partition.  Here rows are numbered among those with the same leading
+characters, and counts per leading part, few rows whatever the data's size,
+say how many rows come before each part.  Ranks depend on the values alone, not
+on how Spark lays the rows out.
 """
 
 from __future__ import annotations
@@ -12,22 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
 
-
-def ascending_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFrame:
-    """Add a 1-based rank in ascending binary order of a unique column."""
-    ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    mid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_mid", mid).select(
-        "*", F.shiftright("_mid", 33).alias("_part"), F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)).alias("_pos")
-    ).drop("_mid")
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+def ascending_rank(df: DataFrame, order_col: str, rank_col: str = "rank", lead: int = 2) -> DataFrame:
+    """Add a 1-based rank in ascending binary order of a unique text column, null first."""
+    parts = df.withColumn("_lead", F.coalesce(F.substring(order_col, 1, lead), F.lit("")))
+    earlier = Window.orderBy("_lead").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        parts.groupBy("_lead")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_lead", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
-    ranked = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + F.lit(1)).cast("bigint")
+    within = F.row_number().over(Window.partitionBy("_lead").orderBy(order_col))
+    numbered = parts.withColumn("_within", within).join(before, "_lead")
+    return numbered.withColumn(rank_col, (F.col("_before") + F.col("_within")).cast("bigint")).drop(
+        "_lead", "_within", "_before"
     )
-    return ranked.drop("_part", "_pos", "_off")

@@ -149,16 +149,20 @@ def table_counts(spark, catalog: DataFrame, daily: DataFrame, hourly: DataFrame)
     )
 
 
-def status_rows(spark, catalog: DataFrame, daily: DataFrame, hourly: DataFrame, journal: DataFrame) -> DataFrame:
-    """(metric, interval, status, n): table counts, then load-log counts by interval and status."""
-    counts = table_counts(spark, catalog, daily, hourly)
+def status_rows(
+    spark, catalog: DataFrame, daily: DataFrame, hourly: DataFrame, journal: DataFrame, views: dict[str, bool]
+) -> DataFrame:
+    """(metric, interval, status, n): table counts, whether ``views`` exist, load-log counts by interval and status."""
+    counts = table_counts(spark, catalog, daily, hourly).select(
+        "*", *[F.lit(int(present)).alias(view) for view, present in views.items()]
+    )
     head = counts.select(
         F.inline(
             F.array(
                 *[
                     F.struct(F.lit(m).alias("metric"), F.lit(None).cast("string").alias("interval"),
                              F.lit(None).cast("string").alias("status"), F.col(m).cast("bigint").alias("n"))
-                    for m in ("active_securities", "daily_rows", "hourly_rows")
+                    for m in counts.columns
                 ]
             )
         )
@@ -173,6 +177,34 @@ def ema_only(rows: DataFrame, p: IndicatorParams = IndicatorParams()) -> DataFra
     return rows.select(*ema_columns(p))
 
 
+def history_gaps(bars: DataFrame) -> DataFrame:
+    """Runs of trading days inside a symbol's stored history on which it has no bar.
+
+    Trading days are the dates on which any symbol has a bar; their table has
+    one row per day and is broadcast.  Days before a symbol's first bar and
+    after its last are no gap.
+    """
+    order = Window.orderBy("date")
+    days = bars.select("date").distinct().select(
+        "date",
+        F.row_number().over(order).alias("_day"),
+        F.lag("date").over(order).alias("gap_end"),
+        F.lead("date").over(order).alias("_next"),
+    )
+    by_symbol = Window.partitionBy("symbol").orderBy("date")
+    return (
+        bars.select("symbol", "date")
+        .join(F.broadcast(days), "date")
+        .select(
+            "symbol",
+            F.lag("_next").over(by_symbol).alias("gap_start"),
+            "gap_end",
+            (F.col("_day") - F.lag("_day").over(by_symbol) - 1).cast("bigint").alias("n_missing"),
+        )
+        .where("n_missing > 0")
+    )
+
+
 def stale_symbols(catalog: DataFrame, bars: DataFrame, max_behind: int = 5) -> DataFrame:
     """Active symbols whose newest stored bar is more than ``max_behind`` trading days old.
 

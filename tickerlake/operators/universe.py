@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
@@ -95,15 +95,13 @@ def decode_exchanges(other: DataFrame) -> DataFrame:
 # --- One day's listings -------------------------------------------------------
 
 
-def _day(df: DataFrame, first_field: str, day: Column) -> DataFrame:
-    rows = df.where((F.col("file_date") == day) & ~is_footer(first_field))
-    return drop_test_issues(rows)
+LISTING_TRAITS = ("source_symbol", "name", "exchange", "is_etf", "market_category", "financial_status")
 
 
-def nasdaq_listings(nasdaq: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
-    """Day ``day`` of the NASDAQ feed as listing rows (default: the latest day)."""
-    d = as_date(day, latest_file_date(nasdaq))
-    return _day(nasdaq, "symbol", d).select(
+def _nasdaq_rows(nasdaq: DataFrame) -> DataFrame:
+    """Every day's NASDAQ lines as listing rows."""
+    return drop_test_issues(nasdaq.where(~is_footer("symbol"))).select(
+        "file_date",
         "line_no",
         strip("symbol").alias("source_symbol"),
         strip("security_name").alias("name"),
@@ -114,10 +112,10 @@ def nasdaq_listings(nasdaq: DataFrame, day: Column | dt.date | str | None = None
     )
 
 
-def other_listings(other: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
-    """Day ``day`` of the other-exchange feed as listing rows, venues decoded."""
-    d = as_date(day, latest_file_date(other))
-    return _day(other, "act_symbol", d).select(
+def _other_rows(other: DataFrame) -> DataFrame:
+    """Every day's other-exchange lines as listing rows, venues decoded."""
+    return drop_test_issues(other.where(~is_footer("act_symbol"))).select(
+        "file_date",
         "line_no",
         strip("act_symbol").alias("source_symbol"),
         strip("security_name").alias("name"),
@@ -128,6 +126,20 @@ def other_listings(other: DataFrame, day: Column | dt.date | str | None = None)
     )
 
 
+def _on(rows: DataFrame, day: Column) -> DataFrame:
+    return rows.where(F.col("file_date") == day).drop("file_date")
+
+
+def nasdaq_listings(nasdaq: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
+    """Day ``day`` of the NASDAQ feed as listing rows (default: the latest day)."""
+    return _on(_nasdaq_rows(nasdaq), as_date(day, latest_file_date(nasdaq)))
+
+
+def other_listings(other: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
+    """Day ``day`` of the other-exchange feed as listing rows, venues decoded."""
+    return _on(_other_rows(other), as_date(day, latest_file_date(other)))
+
+
 def union_listings(nasdaq: DataFrame, other: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
     """Both feeds' listings for one day, NASDAQ (feed_rank 0) first, duplicates kept."""
     d = as_date(day, latest_file_date(nasdaq, other))
@@ -136,31 +148,68 @@ def union_listings(nasdaq: DataFrame, other: DataFrame, day: Column | dt.date |
     return n.unionByName(o)
 
 
-def dedupe_listings(nasdaq: DataFrame, other: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
-    """One row per canonical symbol: lowest feed_rank, then lowest line_no.
+def _first_per_symbol(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per canonical symbol (and ``keys``): lowest feed_rank, then lowest line_no.
 
     A ``min(struct(feed_rank, line_no, ...))`` aggregate, combined map-side, so a
     symbol repeated many times never gathers its copies in one task.
     """
-    rows = union_listings(nasdaq, other, day).where(F.col("source_symbol").isNotNull())
-    rows = rows.withColumn("symbol", canonical_symbol("source_symbol")).where(F.col("symbol") != "")
-    payload = ["source_symbol", "name", "exchange", "is_etf", "market_category", "financial_status"]
-    best = F.min(F.struct("feed_rank", "line_no", *payload)).alias("_b")
-    return rows.groupBy("symbol").agg(best).select(
-        "symbol", *[F.col(f"_b.{c}").alias(c) for c in ["feed_rank", "line_no", *payload]]
-    )
+    named = rows.where(F.col("source_symbol").isNotNull()).withColumn("symbol", canonical_symbol("source_symbol"))
+    first = F.min(F.struct("feed_rank", "line_no", *LISTING_TRAITS)).alias("_first")
+    return named.where(F.col("symbol") != "").groupBy(*keys, "symbol").agg(first).select(*keys, "symbol", "_first.*")
 
 
-def build_universe(nasdaq: DataFrame, other: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
-    """One day's classified listings, one row per canonical symbol."""
-    winners = dedupe_listings(nasdaq, other, day)
+def _classified(winners: DataFrame, *keys: str) -> DataFrame:
     return winners.select(
-        "symbol", "source_symbol", "name", "exchange", "is_etf",
+        *keys, "symbol", "source_symbol", "name", "exchange", "is_etf",
         security_type("symbol", "name", "is_etf").alias("security_type"),
         "market_category", "financial_status",
     )
 
 
+def dedupe_listings(nasdaq: DataFrame, other: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
+    """One day's listings, one row per canonical symbol, the NASDAQ feed first."""
+    return _first_per_symbol(union_listings(nasdaq, other, day))
+
+
+def build_universe(nasdaq: DataFrame, other: DataFrame, day: Column | dt.date | str | None = None) -> DataFrame:
+    """One day's classified listings, one row per canonical symbol."""
+    return _classified(dedupe_listings(nasdaq, other, day))
+
+
+def daily_universes(nasdaq: DataFrame, other: DataFrame) -> DataFrame:
+    """The classified listings of every directory day in one pass, by ``file_date`` and ``symbol``."""
+    feeds = _nasdaq_rows(nasdaq).withColumn("feed_rank", F.lit(0)).unionByName(
+        _other_rows(other).withColumn("feed_rank", F.lit(1))
+    )
+    dated = feeds.where(F.col("file_date").isNotNull())
+    return _classified(_first_per_symbol(dated, "file_date"), "file_date")
+
+
+def listing_intervals(universes: DataFrame) -> DataFrame:
+    """When each symbol was listed: one row per unbroken run of directory days.
+
+    Only days on which anything is listed count, so weekends, holidays and
+    empty files end no run.  Name, venue and type are those of the run's last day.
+    The table of days is broadcast: one row per day, however many symbols.
+    """
+    days = universes.select("file_date").distinct()
+    numbered = days.withColumn("_day", F.row_number().over(Window.orderBy("file_date")))
+    latest = days.select(F.max("file_date")).scalar()
+    nth = F.row_number().over(Window.partitionBy("symbol").orderBy("file_date"))
+    runs = universes.join(F.broadcast(numbered), "file_date").withColumn("_run", F.col("_day") - nth)
+    last = F.max(F.struct("file_date", "name", "exchange", "is_etf", "security_type")).alias("_last")
+    return (
+        runs.groupBy("symbol", "_run")
+        .agg(F.min("file_date").alias("listed_from"), F.count(F.lit(1)).alias("n_days"), last)
+        .select(
+            "symbol", "listed_from", F.col("_last.file_date").alias("listed_to"), "n_days",
+            (F.col("_last.file_date") == latest).alias("is_current"),
+            "_last.name", "_last.exchange", "_last.is_etf", "_last.security_type",
+        )
+    )
+
+
 # --- Catalog merges -------------------------------------------------------------
 
 _ATTRS = ("source_symbol", "name", "exchange", "is_etf", "security_type", "market_category", "financial_status")

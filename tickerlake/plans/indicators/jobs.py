@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import daily_store
+from tickerlake.operators.bars import daily_store, hourly_store
 from tickerlake.operators.ema import ema_indicators as ema_set
 from tickerlake.operators.indicators import by_symbol, adjusted_high_low as scale_high_low, daily_indicators as daily_set
+from tickerlake.operators.indicators import hourly_indicators as hourly_set
 from tickerlake.operators.reports import indicators_with_macd
 from tickerlake.params import IndicatorParams
 from tickerlake.sources.landing import Landing
@@ -99,6 +100,12 @@ def above_sma_200(spark: SparkSession, root: str) -> DataFrame:
     return _pick(spark, root, "above_sma_200")
 
 
+def hourly_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The indicator set over hourly bars, free of false signals from splits and dividends."""
+    landing = Landing(spark, root)
+    return hourly_set(hourly_store(landing.hourly_bars), daily_store(landing.daily_bars))
+
+
 def ema(spark: SparkSession, root: str) -> DataFrame:
     return ema_indicators(spark, root).select("symbol", "date", "ema_12", "ema_26", "ema_50", "ema_200")
 

@@ -108,11 +108,11 @@ def load_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_load_log(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every request's outcome to the landed journal and store the log."""
+    """Load every delivery of both intervals, bars first, and return the log as it then stands."""
     landing = Landing(spark, root)
-    store = MarketStore(spark, fresh_folder(spark, "store"))
-    outcomes = loads.load_outcomes(landing.fetch_batches, landing.daily_bars, landing.hourly_bars)
-    store.replace_load_log(loads.apply_outcomes(landing.load_journal.dropDuplicates(), outcomes))
+    store = new_store(spark, landing)
+    for interval in MarketStore.TABLES:
+        pipeline.load_all(landing, store, interval)
     return store.load_log()
 
 

@@ -8,6 +8,7 @@ symbols of the load.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from tickerlake.operators.loads import apply_outcomes, load_counts, load_outcome
 from tickerlake.sources.landing import Landing
 from tickerlake.sources.store import MarketStore
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -57,7 +60,12 @@ def run_load(store: MarketStore, interval: str, deliveries: DataFrame, outcomes:
     if log:
         store.replace_load_log(apply_outcomes(store.load_log(), outcomes))
     row = load_counts(outcomes).first()
-    return LoadReport(int(row["rows"]), int(row["ok"]), int(row["empty"]), int(row["error"]))
+    report = LoadReport(int(row["rows"]), int(row["ok"]), int(row["empty"]), int(row["error"]))
+    _log.info(
+        "%s load: %d rows; symbols ok %d, empty %d, error %d",
+        interval, report.rows, report.ok, report.empty, report.error,
+    )
+    return report
 
 
 def backfill(

@@ -57,6 +57,17 @@ CHECKS = {
         "count(*) AS n FROM security_catalog WHERE is_active "
         "UNION ALL SELECT 'daily_rows', NULL, NULL, count(*) FROM stored "
         "UNION ALL SELECT 'hourly_rows', NULL, NULL, count(*) FROM stored_hourly "
+        "UNION ALL SELECT 'v_indicators_daily', NULL, NULL, 1 UNION ALL SELECT 'v_ema_daily', NULL, NULL, 1 "
         "UNION ALL SELECT 'load_log', interval, status, count(*) FROM load_journal GROUP BY interval, status"
     ),
+    "history_gaps": (
+        f"WITH {STORED_DAILY}, days AS (SELECT DISTINCT date FROM stored), "
+        "spans AS (SELECT symbol, min(date) AS a, max(date) AS b FROM stored GROUP BY symbol), "
+        "missing AS (SELECT s.symbol, d.date, (SELECT count(*) FROM days e WHERE e.date <= d.date) "
+        "- row_number() OVER (PARTITION BY s.symbol ORDER BY d.date) AS run "
+        "FROM spans s JOIN days d ON d.date BETWEEN s.a AND s.b "
+        "WHERE NOT EXISTS (SELECT 1 FROM stored t WHERE t.symbol = s.symbol AND t.date = d.date)) "
+        "SELECT symbol, min(date) AS gap_start, max(date) AS gap_end, count(*) AS n_missing "
+        "FROM missing GROUP BY symbol, run"
+    ),
 }

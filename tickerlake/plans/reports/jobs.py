@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,9 @@ from tickerlake.operators import reports as ops
 from tickerlake.operators.bars import dated_rows, daily_store, hourly_store
 from tickerlake.operators.ema import ema_indicators
 from tickerlake.operators.indicators import daily_indicators
-from tickerlake.plans.indicators.jobs import DAILY_VIEW, EMA_VIEW
+from tickerlake.plans.indicators.jobs import publish_views
 from tickerlake.sources.landing import Landing
 
-_log = logging.getLogger(__name__)
-
 
 def chart_dataset(
     spark: SparkSession, root: str, symbols: Iterable[str] | None = None, start: str | None = None, end: str | None = None
@@ -43,28 +40,30 @@ def recent_macd(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return ops.recent_rows(ema_indicators(daily_store(Landing(spark, root).daily_bars)), n)
 
 
-def views_present(spark: SparkSession) -> dict[str, bool]:
-    """Which indicator views exist, from the session catalog (no rows are read)."""
-    return {v: spark.catalog.tableExists(v) for v in (DAILY_VIEW, EMA_VIEW)}
-
-
 def status_report(spark: SparkSession, root: str) -> DataFrame:
-    """Active securities, stored bar counts and load-log counts by interval and status.
+    """Active securities, stored bar counts, indicator views and load-log counts by interval and status.
 
-    Which indicator views exist is logged from the session catalog; no view
-    row is read for it.
+    Both indicator views are created first. Whether they exist is asked of the
+    session's catalog; no row of theirs is read.
     """
     landing = Landing(spark, root)
-    _log.info("indicator views present: %s", views_present(spark))
+    daily = daily_store(landing.daily_bars)
+    views = publish_views(spark, daily)
     return ops.status_rows(
         spark,
         landing.security_catalog,
-        daily_store(landing.daily_bars),
+        daily,
         hourly_store(landing.hourly_bars),
         landing.load_journal,
+        {view: spark.catalog.tableExists(view) for view in views},
     )
 
 
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in stored daily histories, which only a backfill repairs."""
+    return ops.history_gaps(daily_store(Landing(spark, root).daily_bars))
+
+
 def stale_symbols(spark: SparkSession, root: str, max_behind: int = 5) -> DataFrame:
     """Active catalog symbols lagging the latest stored trading day by more than max_behind sessions."""
     landing = Landing(spark, root)

@@ -98,9 +98,8 @@ def update_universe(spark: SparkSession, root: str, day: str | None = None, now:
     refused, leaving the catalog unchanged, on a day without listings.
     """
     n, o, landing = _feeds(spark, root)
-    d = dt.date.fromisoformat(day) if day else min(
-        r[0] for r in n.select("file_date").unionByName(o.select("file_date")).distinct().collect() if r[0] is not None
-    )
+    days = n.select("file_date").unionByName(o.select("file_date"))
+    d = dt.date.fromisoformat(day) if day else days.agg(F.min("file_date")).first()[0]
     stamp = dt.datetime.fromisoformat(now) if now else None
     store = MarketStore(spark, fresh_folder(spark, "store"))
     store.replace_securities(landing.security_catalog)
@@ -114,6 +113,12 @@ def catalog_replay(spark: SparkSession, root: str, folder: str | None = None) ->
     return replay_catalog(spark, landing.security_catalog, n, o, folder or fresh_folder(spark, "catalog-replay"))
 
 
+def universe_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each symbol was listed, for screens as of a past day."""
+    n, o, _ = _feeds(spark, root)
+    return ops.listing_intervals(ops.daily_universes(n, o))
+
+
 def schema_add_column(spark: SparkSession, root: str) -> DataFrame:
     """The landed catalog read with the current declared schema."""
     return read_catalog(spark, Landing(spark, root).table_path("security_catalog"))

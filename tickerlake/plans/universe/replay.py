@@ -18,40 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.functions.text import canonical_symbol
-from tickerlake.operators.universe import build_universe, update_universe
-from tickerlake.sources.directory import directory_scan, drop_test_issues
-from tickerlake.sources.store import path_exists
+from tickerlake.operators.universe import build_universe, daily_universes, update_universe
+from tickerlake.session import fresh_folder
+from tickerlake.sources.versions import path_exists
 
 _log = logging.getLogger(__name__)
 
 
-def apply_day(
-    catalog: DataFrame, nasdaq: DataFrame, other: DataFrame, day: dt.date, now: dt.datetime | None = None
-) -> DataFrame:
-    """One day's update of the catalog from that day's listings (06:00 of the day by default)."""
-    listings = build_universe(nasdaq, other, day)
-    stamp = now or dt.datetime.combine(day, dt.time(6, 0))
-    return update_universe(catalog, listings, day, stamp, refuse_empty=False)
-
-
-def listing_days(nasdaq: DataFrame, other: DataFrame) -> list[dt.date]:
-    """File days, ascending, on which the feeds hold at least one usable listing.
-
-    Days without listings are refused by the update, so they are skipped.  The
-    list has one entry per landed trading day: bounded by the calendar.
-    """
-    usable = (
-        drop_test_issues(directory_scan(nasdaq, other))
-        .where(F.col("first_field").isNotNull())
-        .where(canonical_symbol("first_field") != "")
-        .select("file_date")
-        .distinct()
-        .orderBy("file_date")
-    )
-    return [r["file_date"] for r in usable.collect() if r["file_date"] is not None]
-
-
 def _snapshot(folder: str, day: dt.date) -> str:
     return posixpath.join(folder, f"day={day.isoformat()}")
 
@@ -59,12 +32,23 @@ def _snapshot(folder: str, day: dt.date) -> str:
 def replay_catalog(
     spark: SparkSession, catalog: DataFrame, nasdaq: DataFrame, other: DataFrame, folder: str
 ) -> DataFrame:
-    """Apply every directory day in order onto ``catalog``; resumable from ``folder``."""
+    """Apply every directory day in order onto ``catalog``; resumable from ``folder``.
+
+    The feeds are read once: all days' listings are written by day, and each
+    step reads its own.  Days without listings change nothing.
+    """
+    path = fresh_folder(spark, "daily-universes")
+    universes = daily_universes(nasdaq, other)
+    universes.write.partitionBy("file_date").parquet(path)
+    listed = spark.read.schema(universes.schema).parquet(path)
+    days = [row["file_date"] for row in listed.select("file_date").distinct().orderBy("file_date").collect()]
     current = catalog.select(*schemas.columns(schemas.SECURITIES))
-    for day in listing_days(nasdaq, other):
+    for day in days:
         snap = _snapshot(folder, day)
         if not path_exists(spark, posixpath.join(snap, "_SUCCESS")):
-            apply_day(current, nasdaq, other, day).write.mode("overwrite").parquet(snap)
+            listings = listed.where(F.col("file_date") == F.lit(day)).drop("file_date")
+            stamp = dt.datetime.combine(day, dt.time(6, 0))
+            update_universe(current, listings, day, stamp, refuse_empty=False).write.mode("overwrite").parquet(snap)
         current = spark.read.schema(schemas.SECURITIES).parquet(snap)
     return current.select(*schemas.columns(schemas.SECURITIES))
 

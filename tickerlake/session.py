@@ -28,13 +28,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for job state: ``spark.checkpoint.dir`` of the session.
 
     Jobs write stores, stream checkpoints and catalog snapshots under it, so
-    on a cluster it must be a shared file system.  Only when the session names
-    none (local runs, tests) is a fresh local folder created and registered.
+    on a cluster it must be a shared file system, and a session that names none
+    is an error there.  A session within one process gets a new local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext._jsc.sc().isLocal():
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
     return root

@@ -4,19 +4,17 @@ Layout under one root folder::
 
     ohlcv_daily/month=yyyymm/...    bars + delivery provenance, partitioned by month
     ohlcv_hourly/month=yyyymm/...
-    load_log/                       one row per (symbol, interval)
-    securities/                     one row per symbol
+    load_log/v00000001/...          one row per (symbol, interval)
+    securities/v00000001/...        one row per symbol
 
 Bars are merged with dynamic partition overwrite: only the months an
 incoming batch touches are read, merged and rewritten.  The two small tables
-are written to a new folder first and then copied over the old one, so a
-reader never sees a half-written table.  One writer at a time is assumed.
+are replaced as a whole, by complete versions.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tickerlake import schemas
 from tickerlake.functions.clock import month_key
 from tickerlake.operators.bars import latest_per_key
+from tickerlake.sources.versions import VersionedTable, path_exists
 
 PARTITION = "month"
 
@@ -34,20 +33,6 @@ def _physical(target: StructType) -> StructType:
     return StructType(list(target.fields) + prov + [StructField(PARTITION, IntegerType(), True)])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 class MarketStore:
     """Read and write the four stored tables under ``root``."""
 
@@ -59,6 +44,8 @@ class MarketStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._load_log = VersionedTable(spark, self.path("load_log"), schemas.LOAD_LOG)
+        self._securities = VersionedTable(spark, self.path("securities"), schemas.SECURITIES)
 
     def path(self, name: str) -> str:
         return posixpath.join(self.root, name)
@@ -82,8 +69,8 @@ class MarketStore:
 
         Per key the greatest (fetched_at, batch_id, seq) wins, so a replay or an
         out-of-order batch changes nothing.  Only touched months are read and
-        rewritten; the stored side is pruned to them by a semi join on the
-        partition column, which Spark turns into dynamic partition pruning.
+        rewritten: their list, bounded by the calendar, is a filter on the
+        partition column.
         """
         name, target, key, time_col = self.TABLES[interval]
         path = self.path(name)
@@ -91,8 +78,8 @@ class MarketStore:
         new = incoming.select(*cols).withColumn(PARTITION, month_key(time_col))
         if path_exists(self.spark, path):
             stored = self.spark.read.schema(_physical(target)).parquet(path)
-            touched = new.select(PARTITION).distinct()
-            stored = stored.join(touched, PARTITION, "left_semi")
+            touched = [row[PARTITION] for row in new.select(PARTITION).distinct().collect()]
+            stored = stored.where(F.col(PARTITION).isin(touched))
             both = stored.select(*cols, PARTITION).unionByName(new)
         else:
             both = new
@@ -108,27 +95,17 @@ class MarketStore:
 
     # --- small tables -----------------------------------------------------------
 
-    def _read_small(self, name: str, schema: StructType) -> DataFrame:
-        path = self.path(name)
-        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self._empty(schema)
-
-    def _replace_small(self, name: str, df: DataFrame, schema: StructType) -> None:
-        staging = self.path(f"_staging-{name}-{uuid.uuid4().hex[:8]}")
-        df.select(*schemas.columns(schema)).write.mode("overwrite").parquet(staging)
-        self.spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(self.path(name))
-        remove_own_folder(self.spark, staging)
-
     def load_log(self) -> DataFrame:
-        return self._read_small("load_log", schemas.LOAD_LOG)
+        return self._load_log.read()
 
     def replace_load_log(self, df: DataFrame) -> None:
-        self._replace_small("load_log", df, schemas.LOAD_LOG)
+        self._load_log.replace(df)
 
     def securities(self) -> DataFrame:
-        return self._read_small("securities", schemas.SECURITIES)
+        return self._securities.read()
 
     def replace_securities(self, df: DataFrame) -> None:
-        self._replace_small("securities", df, schemas.SECURITIES)
+        self._securities.replace(df)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -5,11 +5,11 @@ Landed delivery files are read as a file stream.  Each micro-batch, inside
 
 1. merges its valid bars into the stored table (latest delivery wins, so a
    replayed file or a late revision lands exactly as in a batch load);
-2. folds its per-(batch, symbol) delivery aggregates into a small state table
-   (max bar time; idempotent under replays);
-3. rewrites the load log from the original journal and the outcomes of every
-   request up to the newest delivery seen, so the log follows the bars.
+2. appends its newest bar times per request and symbol to a small table, where
+   repeats from a replay change no maximum;
+3. upserts the outcomes of the requests it brought rows of into the load log.
 
+Requests that delivered nothing are logged once everything landed is consumed.
 Bars are written before the log, progress is checkpointed, and
 ``trigger(availableNow=True)`` processes everything landed and stops.  There
 is no watermark: a revision of an old date must never be dropped as late.
@@ -27,7 +27,8 @@ from tickerlake.operators.bars import clean_deliveries
 from tickerlake.operators.loads import apply_outcomes, delivered, outcomes_from
 from tickerlake.session import fresh_folder
 from tickerlake.sources.landing import LANDED_SCHEMAS, Landing
-from tickerlake.sources.store import MarketStore, path_exists
+from tickerlake.sources.store import MarketStore
+from tickerlake.sources.versions import path_exists
 
 _STATE = schemas._schema(
     ("batch_id", schemas.LongType()),
@@ -36,7 +37,6 @@ _STATE = schemas._schema(
     ("n_rows", schemas.LongType()),
     ("last_loaded", schemas.TimestampNTZType()),
 )
-_HORIZON = schemas._schema(("seen_until", schemas.TimestampNTZType()),)
 
 
 class BarStreamLoader:
@@ -47,57 +47,37 @@ class BarStreamLoader:
         self.store = store
         self.requests = requests.where(F.col("interval") == interval)
         self.interval = interval
-
-    # state tables live beside the store
-    def _state_path(self, name: str) -> str:
-        return posixpath.join(self.store.root, f"_stream_{self.interval}_{name}")
-
-    def _read(self, name: str, schema) -> DataFrame:
-        path = self._state_path(name)
-        if path_exists(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
-
-    def _replace(self, name: str, df: DataFrame) -> None:
-        path = self._state_path(name)
-        staging = path + "_next"
-        df.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-
-    def start_journal(self) -> None:
-        """Keep the log as it stood before the stream, once, for replays of the log."""
-        if not path_exists(self.spark, self._state_path("journal")):
-            self._replace("journal", self.store.load_log())
+        self.delivered_path = posixpath.join(store.root, f"_stream_{interval}_delivered")
+
+    def delivered(self) -> DataFrame:
+        """What each request delivered for each symbol, over all micro-batches so far."""
+        if not path_exists(self.spark, self.delivered_path):
+            return self.spark.createDataFrame([], _STATE)
+        return (
+            self.spark.read.schema(_STATE)
+            .parquet(self.delivered_path)
+            .groupBy("batch_id", "symbol", "interval")
+            .agg(F.max("n_rows").alias("n_rows"), F.max("last_loaded").alias("last_loaded"))
+        )
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        # 1. bars first
         self.store.merge_bars(self.interval, clean_deliveries(batch, self.interval))
-        # 2. delivery state: max bar time per request and symbol, newest fetch seen
-        daily = batch if self.interval == "daily" else None
-        hourly = batch if self.interval == "hourly" else None
-        got = delivered(daily, hourly)
-        state = self._read("delivered", _STATE).unionByName(got.select(*schemas.columns(_STATE)))
-        state = state.groupBy("batch_id", "symbol", "interval").agg(
-            F.max("n_rows").alias("n_rows"), F.max("last_loaded").alias("last_loaded")
+        got = delivered(batch, None) if self.interval == "daily" else delivered(None, batch)
+        got.select(*schemas.columns(_STATE)).write.mode("append").parquet(self.delivered_path)
+        self.log(self.requests.join(batch.select("batch_id").distinct(), "batch_id", "left_semi"))
+
+    def log(self, requests: DataFrame) -> None:
+        """Upsert the outcomes of ``requests`` into the load log, but for symbols with a later entry."""
+        log = self.store.load_log()
+        outcomes = outcomes_from(requests, self.delivered())
+        logged = log.select("symbol", "interval", F.col("updated_at").alias("logged_at"))
+        current = outcomes.join(logged, ["symbol", "interval"], "left").where(
+            F.col("logged_at").isNull() | (F.col("updated_at") >= F.col("logged_at"))
         )
-        self._replace("delivered", state)
-        horizon = self._read("horizon", _HORIZON).unionByName(batch.select(F.col("fetched_at").alias("seen_until")))
-        self._replace("horizon", horizon.agg(F.max("seen_until").alias("seen_until")))
-        # 3. then the log
-        self.refresh_log(final=False)
-
-    def refresh_log(self, final: bool) -> None:
-        """Log = journal + outcomes of requests up to the newest delivery (all when final)."""
-        reqs = self.requests
-        if not final:
-            until = self._read("horizon", _HORIZON).select(F.max("seen_until")).scalar()
-            reqs = reqs.where(F.col("fetched_at") <= until)
-        outcomes = outcomes_from(reqs, self._read("delivered", _STATE))
-        self.store.replace_load_log(apply_outcomes(self._read("journal", schemas.LOAD_LOG), outcomes))
+        self.store.replace_load_log(apply_outcomes(log, current))
 
     def run(self, source: DataFrame, checkpoint: str) -> None:
         """Consume everything landed, then stop; restarts resume from ``checkpoint``."""
-        self.start_journal()
         query = (
             source.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
@@ -105,7 +85,7 @@ class BarStreamLoader:
             .start()
         )
         query.awaitTermination()
-        self.refresh_log(final=True)
+        self.store.replace_load_log(apply_outcomes(self.store.load_log(), outcomes_from(self.requests, self.delivered())))
 
 
 def delivery_stream(
