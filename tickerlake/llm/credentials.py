@@ -27,7 +27,7 @@ STRONG = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-WEAK = r"\b(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{12,64}\b"
+WEAK = r"\b(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{12,}\b"
 IDENTIFIER = r"\b(?i:access_?key_?id|client_?id|account|user_?name|user|login)\b[\"']?\x20*[:=]\x20*\S+|AKIA[A-Z0-9]{14,}"
 ENDPOINT = r"\b[a-z][a-z0-9+]{1,9}://[^\s\"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b"
 
