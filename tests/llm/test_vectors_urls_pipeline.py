@@ -64,6 +64,13 @@ def test_url_parts_rules_and_classifier(spark):
     assert url_filter.train_classifier(spark.createDataFrame(rows[:5], "url string, blocked boolean")) is None
 
 
+def test_suffix_record_counts_all_labelled_urls(spark):
+    rows = [(f"http://s{k % 100}.example/{k}", k % 2 == 0) for k in range(1000)]
+    classifier = url_filter.train_classifier(spark.createDataFrame(rows, "url string, blocked boolean"), most=50)
+    seen = [round(np.expm1(r["suffix_seen"])) for r in classifier.suffixes.collect()]
+    assert seen == [10] * 100
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -89,8 +89,7 @@ class UrlClassifier:
     def features(self, urls: DataFrame) -> DataFrame:
         """``urls`` (``url``, other columns kept) with the model's inputs."""
         named = reduce(lambda d, f: d.withColumn(*f), lexical_features(F.col("url")).items(), urls)
-        known = F.broadcast(self.suffixes)
-        joined = named.withColumn("suffix", suffix_of(F.col("url"))).join(known, "suffix", "left")
+        joined = named.withColumn("suffix", suffix_of(F.col("url"))).join(self.suffixes, "suffix", "left")
         return joined.na.fill({"suffix_blocked": 0.5, "suffix_seen": 0})
 
     def blocks(self, urls: DataFrame) -> DataFrame:
@@ -100,21 +99,19 @@ class UrlClassifier:
 def train_classifier(labelled: DataFrame, most: int = 10_000, trees: int = 12, depth: int = 4) -> UrlClassifier | None:
     """Fit on at most ``most`` distinct URLs of ``labelled`` (``url``, ``blocked``).
 
-    Which URLs are taken depends on their hash alone. The suffix record comes
-    from the same bounded sample. Without URLs of both kinds there is no model.
+    Which URLs are taken depends on their hash alone. The suffix record counts
+    all labelled URLs. Without URLs of both kinds there is no model.
     """
-    sample = (
+    distinct = (
         labelled.where("url IS NOT NULL AND blocked IS NOT NULL")
         .groupBy("url")
         .agg(F.max(F.col("blocked").cast("double")).alias("blocked"))
-        .orderBy(F.xxhash64("url"), "url")
-        .limit(most)
-        .persist()
     )
+    sample = distinct.orderBy(F.xxhash64("url"), "url").limit(most).persist()
     kinds = sample.agg(F.min("blocked"), F.max("blocked")).first()
     if kinds[0] is None or kinds[0] == kinds[1]:
         return None
-    suffixes = sample.groupBy(suffix_of(F.col("url")).alias("suffix")).agg(
+    suffixes = distinct.groupBy(suffix_of(F.col("url")).alias("suffix")).agg(
         ((F.sum("blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"),
         F.log1p(F.count(F.lit(1))).alias("suffix_seen"),
     ).persist()
