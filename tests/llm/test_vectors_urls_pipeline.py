@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 import corpus_pipeline
-from tickerlake.llm import neighbours, url_filter
+from tickerlake.llm import jobs, neighbours, url_filter
 
 RULES = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
 
@@ -71,6 +71,17 @@ def test_suffix_record_counts_all_labelled_urls(spark):
     assert seen == [10] * 100
 
 
+def test_unwanted_hosts_of_all_kinds_are_blocked(spark, tmp_dir):
+    # Host names made up for this test.
+    bad = ["free-bets.example.com", "m.ads-track.example.com", "adult-x.example.com", "casino-win.example.com"]
+    good = ["blog.alphabet.example.com", "m.roads.example.com", "tracks.example.org", "plain.example.com"]
+    urls = [f"https://{host}/{path}/{k}" for host in bad + good * 3 for path in ("en", "fr", "de") for k in range(12)]
+    folder = os.path.join(tmp_dir, "pages.parquet")
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(folder)
+    verdicts = jobs.url_verdicts(spark, tmp_dir).where("rule IS NULL").select("host", "verdict").distinct().collect()
+    assert {tuple(v) for v in verdicts} == {(h, "block") for h in bad} | {(h, "allow") for h in good}
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -34,8 +34,13 @@ URL_RULES = {
     "example.com/de/": "block",
     "org/fr/": "allow",
 }
-# Words in host names that mark a URL as unwanted when training the classifier.
-UNWANTED_HOSTS = r"spam|pills|casino|porn|xxx|viagra|free-?money|bet[0-9]"
+# Host names by which the classifier learns: unwanted by words that say so
+# anywhere or by shorter ones between dots and hyphens, wanted by the latter.
+UNWANTED_HOSTS = (
+    r"spam|pills|casino|porn|xxx|viagra|free-?money|(?:^|[.-])(?:ads?|adserver|adults?|bets?|betting|poker|sex"
+    r"|track|trackers?|tracking)[0-9]*(?:[.-]|$)"
+)
+WANTED_HOSTS = r"(?:^|[.-])(?:blog|docs|edu|gov|journal|library|museum|news|wiki)(?:[.-]|$)"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,19 +100,31 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def blocked_label(url: Column) -> Column:
+    """Whether the classifier should learn to block ``url``; null if nothing decides.
+
+    Words in the host decide first, then rules. A rule that blocks some paths of
+    a host says nothing about the others, which the classifier will judge.
+    """
+    host = url_filter.host_of(url)
+    rule = url_filter.fitting_rule(host, url_filter.path_of(url), URL_RULES)
+    allowed = [r for r, verdict in URL_RULES.items() if verdict == "allow"]
+    whole_hosts = [r for r, verdict in URL_RULES.items() if verdict == "block" and r.endswith("/") and r.count("/") == 1]
+    return (
+        F.when(host.rlike(UNWANTED_HOSTS), True)
+        .when(rule.isin(allowed), False)
+        .when(rule.isin(whole_hosts), True)
+        .when(rule.isNull() & host.rlike(WANTED_HOSTS), False)
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL.
 
-    The classifier learns from URLs that rules or unwanted host words decide;
-    all others count as allowed there.
+    The classifier learns from URLs that rules or words in the host decide.
     """
     pages = read_table(spark, folder, "pages")
-    url = F.col("url")
-    rule = url_filter.fitting_rule(url_filter.host_of(url), url_filter.path_of(url), URL_RULES)
-    blocked = F.when(
-        rule.isNotNull(), rule.isin([r for r, verdict in URL_RULES.items() if verdict == "block"])
-    ).otherwise(url_filter.host_of(url).rlike(UNWANTED_HOSTS))
-    classifier = url_filter.train_classifier(pages.select("url", blocked.alias("blocked")))
+    classifier = url_filter.train_classifier(pages.select("url", blocked_label(F.col("url")).alias("blocked")))
     return url_filter.judge_urls(pages, URL_RULES, classifier)
 
 
