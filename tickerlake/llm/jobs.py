@@ -56,9 +56,14 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licence labels of every document, and how well its best match covers a licence."""
     found = licences.scan_licences(read_table(spark, folder, "documents"))
 
-    def labels(*spans: str) -> Column:
-        both = F.array_union(*[F.col(f"{s}.label") for s in spans]) if len(spans) > 1 else F.col(f"{spans[0]}.label")
-        return F.array_join(F.array_sort(F.array_distinct(both)), ",")
+    def labels(*found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[f["label"] for f in found]))), ",")
+
+    # A phrase inside a longer notice may be the start of another licence's name.
+    alone = F.filter(
+        "phrases",
+        lambda p: ~F.exists("texts", lambda t: (t["start"] < p["stop"]) & (p["start"] < t["stop"])),
+    )
 
     covered = F.coalesce(F.array_max("texts.covered"), F.lit(0.0))
     return found.select(
@@ -67,8 +72,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.size("phrases").cast("long").alias("n_base"),
         F.array_min("phrases.start").alias("first_word"),
         F.array_max("phrases.start").alias("last_word"),
-        labels("phrases").alias("base_labels"),
-        labels("phrases", "texts").alias("labels"),
+        labels(F.col("phrases")).alias("base_labels"),
+        labels(alone, F.col("texts")).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(covered).alias("score"),
     )
 
