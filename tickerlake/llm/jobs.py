@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import (
+    articles,
     byte_pairs,
+    collocations,
     credentials,
+    filter_audit,
     language_model,
     licences,
     near_duplicates,
@@ -181,3 +184,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 50 bytes that earlier ones hold."""
     kept = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    found = articles.extract_articles(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order they can run in."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

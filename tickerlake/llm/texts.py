@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def text_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The key and the UTF-8 bytes of the text, a null text as empty bytes."""
+def text_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: tuple[Column, ...] = ()) -> DataFrame:
+    """The key, the UTF-8 bytes of the text, a null text as empty bytes, and further columns."""
     return docs.select(
         F.col(key).cast("long").alias("doc_id"),
         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"),
+        *keep,
     )
 
 
