@@ -71,4 +71,4 @@ def test_wrappers_do_not_depend_on_how_pages_are_grouped():
     in_turn = found[0].align(found[1]).align(found[2]).align(found[3])
     in_pairs = found[0].align(found[1]).align(found[2].align(found[3]))
     assert str(in_turn) == str(in_pairs)
-    assert "(<p>#text</>)+" in str(in_turn) and "<h3>#same</>?" in str(in_turn)
+    assert "(<p>#text</>)+" in str(in_turn) and "<h3>#text</>?" in str(in_turn)
