@@ -111,6 +111,10 @@ class BytePairs:
         first, *rest = text.split(" ")
         return self.packed[first] + b"".join(map(self.spaced.__getitem__, rest))
 
+    def decode(self, ids: list[int]) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, ids))
+
 
 @lru_cache(maxsize=2)
 def coder_of(ranks: str, pieces: str) -> BytePairs:
@@ -118,23 +122,29 @@ def coder_of(ranks: str, pieces: str) -> BytePairs:
     return BytePairs(read_ranks(ranks), pieces)
 
 
-def encode(docs: DataFrame, ranks: str, pieces: str = PIECES) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, pieces: str = PIECES, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each whole text.
 
-    ``ranks`` are lines of a token in base64 and its rank.
+    ``ranks`` are lines of a token in base64 and its rank. With ``decoded``, the
+    column ``bytes`` has what the ids decode to, which saves handing them to
+    workers once more.
     Special tokens are ordinary text. Null and empty texts give an empty list;
     repeated rows are encoded one by one; other columns are not read.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def work(columns: list) -> pa.RecordBatch:
         coder = coder_of(ranks, pieces)
         packed = [coder.encode(text.decode("utf-8", "replace")) for text in columns[1].to_pylist()]
         ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int64).astype(np.int32)
         ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
-        return pa.RecordBatch.from_arrays([columns[0], pa.ListArray.from_arrays(pa.array(ends), ids)], schema=schema)
-
-    return map_rows(text_bytes(docs), work, "doc_id long, ids array<int>", at_once=500)
+        found = {"doc_id": columns[0], "ids": pa.ListArray.from_arrays(pa.array(ends), ids)}
+        if decoded:
+            back = [coder.decode(np.frombuffer(p, "<i4").tolist()) for p in packed]
+            found["bytes"] = pa.array(back, pa.binary())
+        return pa.RecordBatch.from_arrays(list(found.values()), names=list(found))
+
+    schema = "doc_id long, ids array<int>" + ", bytes binary" * decoded
+    return map_rows(text_bytes(docs), work, schema, at_once=500)
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:

@@ -62,12 +62,6 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     def labels(*found: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.concat(*[f["label"] for f in found]))), ",")
 
-    # A phrase inside a longer notice may be the start of another licence's name.
-    alone = F.filter(
-        "phrases",
-        lambda p: ~F.exists("texts", lambda t: (t["start"] < p["stop"]) & (p["start"] < t["stop"])),
-    )
-
     covered = F.coalesce(F.array_max("texts.covered"), F.lit(0.0))
     return found.select(
         "doc_id",
@@ -76,7 +70,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min("phrases.start").alias("first_word"),
         F.array_max("phrases.start").alias("last_word"),
         labels(F.col("phrases")).alias("base_labels"),
-        labels(alone, F.col("texts")).alias("labels"),
+        labels(F.col("phrases"), F.col("texts")).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(covered).alias("score"),
     )
 
@@ -154,8 +148,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of what they decode to."""
     ranks = read_tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode(read_table(spark, folder, "documents"), ranks)
-    return byte_pairs.decode(encoded, ranks).select(
+    encoded = byte_pairs.encode(read_table(spark, folder, "documents"), ranks, decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

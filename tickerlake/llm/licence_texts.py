@@ -2,7 +2,7 @@
 
 # Phrase to label.
 PHRASES = {
-    "the mit license": "mit",
+    "under the mit license": "mit",
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }

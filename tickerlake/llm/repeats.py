@@ -4,8 +4,8 @@ A string of the given length counts as repeated if it also starts in a document
 with a smaller id. To bring equal strings together without comparing all, each
 window of that length is filed under the smallest hash of the short strings in
 it, and neighbouring windows filed alike form one run of text. Runs whose hash
-occurs in a single document need no look; a bitmap of fixed size tells them,
-and errs only towards looking. The rest meet in shards by their hash. A shard
+occurs in a single document need no look; a bitmap sized by the input, within
+bounds, tells them, and errs only towards looking. The rest meet in shards by their hash. A shard
 sorts the suffixes of its different runs by induced sorting; common prefixes of
 neighbouring suffixes, kept in text order, then show every repeated window.
 """
@@ -27,6 +27,8 @@ from tickerlake.llm.texts import map_rows
 
 GRAM = 16
 RANGES = 64
+# Least and most bits of a slot's number: bitmaps of 8 KB and 64 MB.
+SLOT_BITS = (16, 29)
 
 
 def runs_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +53,7 @@ def runs_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def shared_slots(texts: DataFrame, length: int, slot_bits: int) -> tuple[bytes, int]:
     """A bitmap of the hash slots that two or more documents use, and the number of runs.
 
-    Its size is fixed; a fuller one lets more runs pass that need no look.
+    A fuller one lets more runs pass that need no look.
     """
     per_range = (1 << slot_bits) // RANGES
 
@@ -119,7 +121,14 @@ def repeated_windows(runs: list[bytes], least_doc: np.ndarray, length: int) -> t
     return run[found], found - (stops[run[found]] - 1 - sizes[run[found]])
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, slot_bits: int = 29, shard_bytes: int = 4_000_000) -> DataFrame:
+def slot_bits_for(texts: DataFrame, length: int) -> int:
+    """Enough bits for eight slots to each run of the texts, within ``SLOT_BITS``."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    least, most = SLOT_BITS
+    return min(max(math.ceil(math.log2(16 * n_bytes / length + 1)), least), most)
+
+
+def repeated_spans(docs: DataFrame, length: int = 50, shard_bytes: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``text_id`` and ``spans``, the byte ranges to remove, of documents that have any.
 
     ``text_id`` tells apart rows that share an id. Spans are sorted, apart from
@@ -130,6 +139,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, slot_bits: int = 29, shard
         F.xxhash64("text").alias("text_id"),
         F.col("text").cast("binary").alias("text"),
     )
+    slot_bits = slot_bits_for(texts, length)
     bitmap, n_runs = shared_slots(texts, length, slot_bits)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     # Runs average under twice the length, and few of them are shared.
@@ -241,14 +251,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ``length`` bytes which also starts in a document with a smaller ``doc_id``,
     judged on the texts as given. Null texts count as empty; shorter texts and
     rows without an id stay whole; rows with equal ids do not remove from each
-    other. Other columns are kept.
+    other. Other columns are kept, but for those named like a result.
     """
-    spans = repeated_spans(docs, length).withColumnsRenamed({"doc_id": "span_doc", "text_id": "span_text"})
-    joined = docs.join(
-        spans, (F.col("doc_id") == F.col("span_doc")) & (F.xxhash64("text") == F.col("span_text")), "left"
-    )
-    body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    done = joined.withColumn("done", cut(body, F.col("spans")))
+    spans = repeated_spans(docs, length)
+    # The document as one value keeps its columns apart from those of the join.
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    joined = rows.join(spans, (F.col("id") == F.col("doc_id")) & (F.col("hash") == F.col("text_id")), "left")
+    body = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
+    done = joined.select("doc", F.octet_length(body).cast("long").alias("n_bytes"), cut(body, F.col("spans")).alias("cut"))
+    found = {"n_bytes": F.col("n_bytes"), **{c: F.col(f"cut.{c}") for c in CUT.fieldNames()}}
     return done.select(
-        *[F.col(f"`{c}`") for c in docs.columns], F.octet_length(body).cast("long").alias("n_bytes"), "done.*"
+        *[F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c not in found], *[c.alias(n) for n, c in found.items()]
     )
