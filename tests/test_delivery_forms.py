@@ -4,14 +4,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from compare import data_dir
 from tickerlake.operators.indicators import daily_indicators
 from tickerlake.sources.export import read_csv, write_ranked_csv
 from tickerlake.streaming.bar_stream import delivery_stream
 
 
 def test_stream_reads_datasets_that_are_folders(spark, tmp_dir):
-    bars = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "daily_bars.parquet"))
+    bars = spark.read.parquet(os.path.join(data_dir("sf0.001"), "daily_bars.parquet"))
     bars.repartition(3).write.parquet(os.path.join(tmp_dir, "landing", "daily_bars.parquet"))
     stream = delivery_stream(spark, os.path.join(tmp_dir, "landing"), "daily_bars")
     query = (

@@ -30,7 +30,7 @@ WHERE l.last_date IS NULL OR (SELECT max(day) FROM calendar) - c.day > 5"""
 CHECKS = {
     "stale_symbols": STALE_SYMBOLS,
     "chart_dataset": (
-        f"WITH {JOINED} SELECT * FROM joined "
+        f"WITH {JOINED} SELECT {DAILY_COLUMNS}, ema_12, ema_26, macd, macd_signal, macd_hist FROM joined "
         f"WHERE date BETWEEN CAST({LATEST} - INTERVAL 1095 DAY AS DATE) AND {LATEST} ORDER BY symbol, date"
     ),
     "symbol_range_slice": (
