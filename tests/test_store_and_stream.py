@@ -31,7 +31,8 @@ def test_merge_rewrites_only_touched_months(spark, tmp_dir):
         for i in range(60)
     ]
     store.merge_bars("daily", clean_deliveries(spark.createDataFrame(rows, schemas.DAILY_DELIVERIES), "daily"))
-    january = sorted(glob.glob(os.path.join(store.root, "ohlcv_daily", "month=202401", "*.parquet")))
+    january = sorted(glob.glob(os.path.join(store.root, "ohlcv_daily", "month=202401", "*", "*.parquet")))
+    assert january
     before = {p: os.path.getmtime(p) for p in january}
     late = [(2, 0, T0 + dt.timedelta(days=1), "A", dt.date(2024, 2, 20), 9.0, 9.0, 9.0, 9.0, 9.0, 99)]
     store.merge_bars("daily", clean_deliveries(spark.createDataFrame(late, schemas.DAILY_DELIVERIES), "daily"))

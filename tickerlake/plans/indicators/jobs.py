@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import daily_store, hourly_store
+from tickerlake.operators.bars import clean_deliveries, daily_store, hourly_store
 from tickerlake.operators.ema import ema_indicators as ema_set
 from tickerlake.operators.indicators import by_symbol, adjusted_high_low as scale_high_low, daily_indicators as daily_set
 from tickerlake.operators.indicators import hourly_indicators as hourly_set
 from tickerlake.operators.reports import indicators_with_macd
 from tickerlake.params import IndicatorParams
+from tickerlake.plans.indicators.snapshot import update_indicators
+from tickerlake.session import fresh_folder
 from tickerlake.sources.landing import Landing
+from tickerlake.sources.store import MarketStore
 
 DAILY_VIEW = "v_indicators_daily"
 EMA_VIEW = "v_ema_daily"
@@ -118,6 +121,17 @@ def indicator_ema_join(spark: SparkSession, root: str) -> DataFrame:
     return indicators_with_macd(stored_daily(spark, root))
 
 
+def indicator_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store the indicators of all deliveries but the last day's, bring them up to date with those, read them back."""
+    rows = Landing(spark, root).daily_bars
+    store = MarketStore(spark, fresh_folder(spark, "store"))
+    last_day = rows.select(F.max(F.to_date("fetched_at"))).scalar()
+    for load in (F.to_date("fetched_at") < last_day, F.to_date("fetched_at") == last_day):
+        store.merge_bars("daily", clean_deliveries(rows.where(load), "daily"))
+        update_indicators(store)
+    return store.indicators()
+
+
 def publish_views(spark: SparkSession, bars: DataFrame, p: IndicatorParams = IndicatorParams()) -> list[str]:
     """Register both indicator sets as temp views for ad hoc SQL; nothing is stored.
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.functions.clock import month_key
 from tickerlake.operators import bars as bar_ops
 from tickerlake.operators import loads
+from tickerlake.operators.adjustments import restate
 from tickerlake.operators.reports import table_counts as count_tables
 from tickerlake.plans.ingest import pipeline
 from tickerlake.session import fresh_folder
@@ -167,6 +169,29 @@ def refresh_hourly(spark: SparkSession, root: str, limit: int | None = None) ->
     return _refresh(spark, root, "hourly", limit)
 
 
+def restate_store(store: MarketStore, actions: DataFrame) -> None:
+    """Restate the stored adjusted closes from reported splits and dividends.
+
+    Only months in which one changes are written.
+    """
+    stored = store.bars("daily", with_provenance=True)
+    restated = restate(stored, actions)
+    changed = ~F.col("adj_close").eqNullSafe(F.col("restated"))
+    months = [row[0] for row in restated.where(changed).select(month_key("date")).distinct().collect()]
+    if months:
+        rows = restated.where(month_key("date").isin(months)).withColumn("adj_close", F.col("restated"))
+        store.bar_tables["daily"].replace(rows)
+
+
+def restate_adjusted_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Store every daily delivery, restate the adjusted closes from the reported events, read the bars back."""
+    landing = Landing(spark, root)
+    store = MarketStore(spark, fresh_folder(spark, "store"))
+    store.merge_bars("daily", bar_ops.clean_deliveries(landing.daily_bars, "daily"))
+    restate_store(store, landing.corporate_actions)
+    return store.bars("daily")
+
+
 # --- Pure merges ----------------------------------------------------------------------------
 
 

@@ -69,6 +69,26 @@ LOAD_LOG = _schema(
     ("updated_at", TimestampNTZType()),
 )
 
+DAILY_INDICATORS = _schema(
+    ("symbol", StringType()),
+    ("date", DateType()),
+    ("adj_close", DoubleType()),
+    ("volume", LongType()),
+    *[(f"sma_{n}", DoubleType()) for n in (20, 50, 200)],
+    ("rsi_14", DoubleType()),
+    *[(f"roc_{n}", DoubleType()) for n in (20, 60, 120)],
+    *[(c, DoubleType()) for c in ("ret_1d", "bb_mid", "bb_upper", "bb_lower", "bb_pctb", "bb_bandwidth")],
+    *[(c, DoubleType()) for c in ("atr_14", "stoch_k", "stoch_d", "vol_sma_20")],
+    ("obv", LongType()),
+    *[(c, DoubleType()) for c in ("hi_252", "lo_252")],
+    *[(c, BooleanType()) for c in ("golden_cross", "death_cross", "above_sma_200")],
+)
+
+# The bar's number in its symbol's history, and a hash of its values by which changed bars are found.
+STORED_INDICATORS = StructType(
+    [*DAILY_INDICATORS.fields, StructField("nth", LongType(), True), StructField("bar_hash", LongType(), True)]
+)
+
 # Delivery provenance kept beside stored bars so merges are order-aware:
 # the greatest (fetched_at, batch_id, seq) always wins, whatever order the
 # deliveries are applied in.
@@ -119,6 +139,15 @@ FETCH_BATCHES = _schema(
     ("fetched_at", TimestampNTZType()),
 )
 
+CORPORATE_ACTIONS = _schema(
+    ("action_id", LongType()),
+    ("symbol", StringType()),
+    ("ex_date", DateType()),
+    ("action", StringType()),
+    ("amount", DoubleType()),
+    ("reported_at", TimestampNTZType()),
+)
+
 NASDAQ_DIRECTORY = _schema(
     ("file_date", DateType()),
     ("line_no", LongType()),

@@ -19,6 +19,7 @@ LANDED_SCHEMAS: dict[str, StructType] = {
     "daily_bars": schemas.DAILY_DELIVERIES,
     "hourly_bars": schemas.HOURLY_DELIVERIES,
     "fetch_batches": schemas.FETCH_BATCHES,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
     "load_journal": schemas.LOAD_LOG,
     "security_catalog": schemas.SECURITIES,
     "nasdaq_listed": schemas.NASDAQ_DIRECTORY,
@@ -60,6 +61,10 @@ class Landing:
     def fetch_batches(self) -> DataFrame:
         return self.table("fetch_batches")
 
+    @property
+    def corporate_actions(self) -> DataFrame:
+        return self.table("corporate_actions")
+
     @property
     def load_journal(self) -> DataFrame:
         return self.table("load_journal")

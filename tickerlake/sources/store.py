@@ -1,40 +1,41 @@
-"""The typed store: stored bars, load log and security catalog on Parquet.
+"""The typed store: stored bars, their indicators, load log and security catalog on Parquet.
 
 Layout under one root folder::
 
-    ohlcv_daily/month=yyyymm/...    bars + delivery provenance, partitioned by month
-    ohlcv_hourly/month=yyyymm/...
-    load_log/v00000001/...          one row per (symbol, interval)
-    securities/v00000001/...        one row per symbol
+    ohlcv_daily/month=yyyymm/write=.../...    bars + delivery provenance, by month
+    ohlcv_hourly/month=yyyymm/write=.../...
+    indicators_daily/month=yyyymm/write=.../...
+    load_log/v00000001/...                    one row per (symbol, interval)
+    securities/v00000001/...                  one row per symbol
 
-Bars are merged with dynamic partition overwrite: only the months an
-incoming batch touches are read, merged and rewritten.  The two small tables
-are replaced as a whole, by complete versions.  One writer at a time is assumed.
+Only the months an incoming batch touches are read, merged and replaced, all at
+once. The two small tables are replaced as a whole, by complete versions. One
+writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickerlake import schemas
 from tickerlake.functions.clock import month_key
 from tickerlake.operators.bars import latest_per_key
-from tickerlake.sources.versions import VersionedTable, path_exists
-
-PARTITION = "month"
+from tickerlake.sources.months import MonthlyTable
+from tickerlake.sources.versions import VersionedTable
 
 
 def _physical(target: StructType) -> StructType:
     prov = [f for f in schemas.DAILY_DELIVERIES.fields if f.name in schemas.PROVENANCE]
-    return StructType(list(target.fields) + prov + [StructField(PARTITION, IntegerType(), True)])
+    return StructType(list(target.fields) + prov)
 
 
 class MarketStore:
-    """Read and write the four stored tables under ``root``."""
+    """Read and write the stored tables under ``root``."""
 
     TABLES = {
         "daily": ("ohlcv_daily", schemas.OHLCV_DAILY, schemas.DAILY_KEY, "date"),
@@ -46,52 +47,43 @@ class MarketStore:
         self.root = root
         self._load_log = VersionedTable(spark, self.path("load_log"), schemas.LOAD_LOG)
         self._securities = VersionedTable(spark, self.path("securities"), schemas.SECURITIES)
+        self.bar_tables = {
+            interval: MonthlyTable(spark, self.path(name), _physical(target), key, time)
+            for interval, (name, target, key, time) in self.TABLES.items()
+        }
+        self.indicator_table = MonthlyTable(
+            spark, self.path("indicators_daily"), schemas.STORED_INDICATORS, schemas.DAILY_KEY, "date"
+        )
 
     def path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
-    def _empty(self, schema: StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
-
     # --- bars --------------------------------------------------------------
 
-    def bars(self, interval: str, with_provenance: bool = False) -> DataFrame:
+    def bars(self, interval: str, with_provenance: bool = False, months: Iterable[int] | None = None) -> DataFrame:
         """Stored bars with the declared schema; empty when nothing is stored yet."""
-        name, target, _, _ = self.TABLES[interval]
-        physical = _physical(target)
-        path = self.path(name)
-        df = self.spark.read.schema(physical).parquet(path) if path_exists(self.spark, path) else self._empty(physical)
+        target = self.TABLES[interval][1]
         cols = schemas.columns(target) + (list(schemas.PROVENANCE) if with_provenance else [])
-        return df.select(*cols)
+        return self.bar_tables[interval].read(months).select(*cols)
 
     def merge_bars(self, interval: str, incoming: DataFrame) -> None:
         """Merge cleaned deliveries (with provenance) into the stored bars.
 
         Per key the greatest (fetched_at, batch_id, seq) wins, so a replay or an
-        out-of-order batch changes nothing.  Only touched months are read and
-        rewritten: their list, bounded by the calendar, is a filter on the
-        partition column.
+        out-of-order batch changes nothing. Only touched months are read and
+        replaced.
         """
-        name, target, key, time_col = self.TABLES[interval]
-        path = self.path(name)
-        cols = schemas.columns(target) + list(schemas.PROVENANCE)
-        new = incoming.select(*cols).withColumn(PARTITION, month_key(time_col))
-        if path_exists(self.spark, path):
-            stored = self.spark.read.schema(_physical(target)).parquet(path)
-            touched = [row[PARTITION] for row in new.select(PARTITION).distinct().collect()]
-            stored = stored.where(F.col(PARTITION).isin(touched))
-            both = stored.select(*cols, PARTITION).unionByName(new)
-        else:
-            both = new
-        merged = latest_per_key(both, key).select(*cols, PARTITION)
-        (
-            merged.hint("rebalance", PARTITION)
-            .sortWithinPartitions(PARTITION, *key)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(path)
-        )
+        _, target, key, time = self.TABLES[interval]
+        table = self.bar_tables[interval]
+        new = incoming.select(*schemas.columns(target), *schemas.PROVENANCE)
+        if table.parts():
+            touched = [row[0] for row in new.select(month_key(time)).distinct().collect()]
+            new = table.read(touched).unionByName(new)
+        table.replace(latest_per_key(new, key))
+
+    def indicators(self, months: Iterable[int] | None = None) -> DataFrame:
+        """Stored daily indicators, as of their last update."""
+        return self.indicator_table.read(months).select(*schemas.columns(schemas.DAILY_INDICATORS))
 
     # --- small tables -----------------------------------------------------------
 
