@@ -107,7 +107,7 @@ def test_streams_of_both_intervals_share_one_log(spark, tmp_dir, monkeypatch):
     store.replace_load_log(landing.load_journal)
     written = BarStreamLoader.log
 
-    def stop(self, requests):
+    def stop(self, requests, days=None):
         raise RuntimeError("stopped before the log")
 
     monkeypatch.setattr(BarStreamLoader, "log", stop)

@@ -16,7 +16,8 @@ where T is the previous block's last C (zero in block 0).  Every term is a
 running sum, a fixed lag or a running "last value", which Spark evaluates
 incrementally, so the cost per row is constant whatever the span.  B is chosen
 so that r^-B stays below e^600: no overflow, and the subtraction
-``C_t - C_{t-L}`` loses only about r^L of relative precision.
+``C_t - C_{t-L}`` loses only about r^L of relative precision. Block numbers rise
+with the date, so all windows order by block and date, and share one sort.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from tickerlake.operators.indicators import by_symbol
 from tickerlake.params import IndicatorParams
 
 _MAX_EXPONENT = 600.0
+_USUAL_BLOCK = 2500
 
 
 def _decay(span: int) -> float:
@@ -37,13 +39,17 @@ def _decay(span: int) -> float:
 
 
 def block_size(spans: list[int], lookback_mult: int) -> dict[int, int]:
-    """Block length per span: one shared length when it fits every span."""
+    """Block length per span: one shared length when it fits every span.
+
+    Short enough blocks have the usual length, so that averages added to a frame
+    one after the other cut it alike.
+    """
     sizes = {}
     for s in spans:
         r = _decay(s)
         lookback = lookback_mult * s
         sizes[s] = lookback if r <= 0 else max(lookback, int(_MAX_EXPONENT / -math.log(r)))
-    shared = min(sizes.values())
+    shared = min([*sizes.values(), _USUAL_BLOCK])
     if all(shared >= lookback_mult * s for s in spans):
         return {s: shared for s in spans}
     return sizes
@@ -67,8 +73,7 @@ def add_emas(
     """
     blocks = block_size(list(spans), lookback_mult)
     q = F.coalesce(F.col(source), F.lit(0.0))
-    out = df.withColumn("_cnt", F.count(source).over(by_symbol().rowsBetween(Window.unboundedPreceding, 0)))
-
+    out = df
     special = {s: name for s, name in spans.items() if _decay(s) <= 0}
     regular = {s: name for s, name in spans.items() if _decay(s) > 0}
 
@@ -77,24 +82,30 @@ def add_emas(
     for s in regular:
         by_block.setdefault(blocks[s], []).append(s)
     idx = F.col(rn) - F.lit(1)
+    in_order = by_symbol()
     for b, group in by_block.items():
         blk, pos = f"_blk{b}", f"_pos{b}"
-        out = out.withColumn(blk, F.floor(idx / F.lit(b))).withColumn(pos, idx % F.lit(b))
+        if blk not in out.columns:
+            out = out.withColumn(blk, F.floor(idx / F.lit(b))).withColumn(pos, idx % F.lit(b))
         w = Window.partitionBy("symbol", blk).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
         for s in group:
             r = _decay(s)
             out = out.withColumn(f"_c{s}", F.sum(q * _pow(1.0 / r, F.col(pos))).over(w))
 
+    if by_block:
+        in_order = Window.partitionBy("symbol").orderBy(f"_blk{next(iter(by_block))}", "date")
+    out = out.withColumn("_cnt", F.count(source).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
     # Previous block's last C, C lagged by L and the non-null count per window.
-    prior = by_symbol().rowsBetween(Window.unboundedPreceding, -1)
+    prior = in_order.rowsBetween(Window.unboundedPreceding, -1)
     cols = []
     for s, name in regular.items():
         b, L, r = blocks[s], lookback_mult * s, _decay(s)
         pos = F.col(f"_pos{b}")
         c = F.col(f"_c{s}")
         tail = F.last(F.when(pos == F.lit(b - 1), c), ignorenulls=True).over(prior)
-        lag_c = F.lag(c, L).over(by_symbol())
-        nonnull = F.col("_cnt") - F.coalesce(F.lag("_cnt", L).over(by_symbol()), F.lit(0))
+        lag_c = F.lag(c, L).over(in_order)
+        nonnull = F.col("_cnt") - F.coalesce(F.lag("_cnt", L).over(in_order), F.lit(0))
         r_j = _pow(r, pos)
         within = r_j * (c - F.coalesce(lag_c, F.lit(0.0)))
         across = r_j * c + r_j * (F.lit(r**b) * (F.coalesce(tail, F.lit(0.0)) - F.coalesce(lag_c, F.lit(0.0))))
@@ -104,11 +115,12 @@ def add_emas(
         cols.append(F.when(nonnull > 0, numerator / denominator).alias(name))
     for s, name in special.items():
         L = lookback_mult * s
-        nonnull = F.col("_cnt") - F.coalesce(F.lag("_cnt", L).over(by_symbol()), F.lit(0))
+        nonnull = F.col("_cnt") - F.coalesce(F.lag("_cnt", L).over(in_order), F.lit(0))
         cols.append(F.when(nonnull > 0, q).alias(name))
 
-    out = out.select(*df.columns, *cols)
-    return out
+    # Block numbers stay, so that the next averages find the rows in order.
+    kept = [c for c in out.columns if c.startswith(("_blk", "_pos")) and c not in df.columns]
+    return out.select(*df.columns, *kept, *cols)
 
 
 def ema_columns(p: IndicatorParams = IndicatorParams()) -> list[str]:

@@ -5,9 +5,10 @@ Landed delivery files are read as a file stream.  Each micro-batch, inside
 
 1. merges its valid bars into the stored table (latest delivery wins, so a
    replayed file or a late revision lands exactly as in a batch load);
-2. appends its newest bar times per request and symbol to a small table, where
-   repeats from a replay change no maximum;
-3. upserts the outcomes of the requests it brought rows of into the load log.
+2. appends its newest bar times per request and symbol to a small table, kept by
+   the day of the request, where repeats from a replay change no maximum;
+3. upserts the outcomes of the requests it brought rows of into the load log, for
+   which it reads the days of those requests only.
 
 Requests that delivered nothing are logged once everything landed is consumed.
 Bars are written before the log, progress is checkpointed, and
@@ -17,6 +18,7 @@ is no watermark: a revision of an old date must never be dropped as late.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,7 @@ _STATE = schemas._schema(
     ("interval", schemas.StringType()),
     ("n_rows", schemas.LongType()),
     ("last_loaded", schemas.TimestampNTZType()),
+    ("requested_on", schemas.DateType()),
 )
 
 
@@ -49,13 +52,13 @@ class BarStreamLoader:
         self.interval = interval
         self.delivered_path = posixpath.join(store.root, f"_stream_{interval}_delivered")
 
-    def delivered(self) -> DataFrame:
-        """What each request delivered for each symbol, over all micro-batches so far."""
+    def delivered(self, days: list[dt.date] | None = None) -> DataFrame:
+        """What each request of some days, else of all, delivered for each symbol so far."""
         if not path_exists(self.spark, self.delivered_path):
             return self.spark.createDataFrame([], _STATE)
+        rows = self.spark.read.schema(_STATE).parquet(self.delivered_path)
         return (
-            self.spark.read.schema(_STATE)
-            .parquet(self.delivered_path)
+            (rows if days is None else rows.where(F.col("requested_on").isin(days)))
             .groupBy("batch_id", "symbol", "interval")
             .agg(F.max("n_rows").alias("n_rows"), F.max("last_loaded").alias("last_loaded"))
         )
@@ -63,13 +66,20 @@ class BarStreamLoader:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         self.store.merge_bars(self.interval, clean_deliveries(batch, self.interval))
         got = delivered(batch, None) if self.interval == "daily" else delivered(None, batch)
-        got.select(*schemas.columns(_STATE)).write.mode("append").parquet(self.delivered_path)
-        self.log(self.requests.join(batch.select("batch_id").distinct(), "batch_id", "left_semi"))
-
-    def log(self, requests: DataFrame) -> None:
-        """Upsert the outcomes of ``requests`` into the load log, but for symbols with a later entry."""
+        days_of = batch.select("batch_id", F.to_date("fetched_at").alias("requested_on")).distinct()
+        rows = got.join(days_of, "batch_id").select(*schemas.columns(_STATE))
+        rows.write.mode("append").partitionBy("requested_on").parquet(self.delivered_path)
+        # As many as there are days with deliveries in this micro-batch.
+        days = [row[0] for row in days_of.select("requested_on").distinct().collect()]
+        self.log(self.requests.join(days_of, "batch_id", "left_semi"), days)
+
+    def log(self, requests: DataFrame, days: list[dt.date] | None = None) -> None:
+        """Upsert the outcomes of ``requests`` into the load log, but for symbols with a later entry.
+
+        ``days`` are those of the requests; without them all are looked up.
+        """
         log = self.store.load_log()
-        outcomes = outcomes_from(requests, self.delivered())
+        outcomes = outcomes_from(requests, self.delivered(days))
         logged = log.select("symbol", "interval", F.col("updated_at").alias("logged_at"))
         current = outcomes.join(logged, ["symbol", "interval"], "left").where(
             F.col("logged_at").isNull() | (F.col("updated_at") >= F.col("logged_at"))
@@ -85,7 +95,7 @@ class BarStreamLoader:
             .start()
         )
         query.awaitTermination()
-        self.store.replace_load_log(apply_outcomes(self.store.load_log(), outcomes_from(self.requests, self.delivered())))
+        self.log(self.requests)
 
 
 def delivery_stream(
