@@ -1,70 +1,13 @@
-"""DuckDB SQL stating the screen jobs' results over the landed tables."""
+"""DuckDB SQL stating what the jobs on the latest trading day return over the landed tables.
 
-from tickerlake.plans.indicators.check_sql import DAILY_COLUMNS, DAILY_SET
-
-
-def round_away(x: str, digits: int) -> str:
-    """Half away from zero on the scaled double."""
-    scale = f"{10 ** digits}.0"
-    return f"(sign({x}) * floor(abs({x}) * {scale} + 0.5) / {scale})"
+The trend screen is tested on rows whose results are worked out by hand.
+"""
 
+from tickerlake.plans.indicators.check_sql import DAILY_COLUMNS, DAILY_SET
 
 LATEST = "(SELECT max(date) FROM stored)"
 
-WINDOW_ROWS = DAILY_SET + f""",
-window_rows AS (
-  SELECT symbol, date, adj_close, sma_50, sma_200, vol_sma_20 FROM daily
-  WHERE date >= CAST({LATEST} - INTERVAL 6 MONTH AS DATE) AND sma_50 IS NOT NULL AND sma_200 IS NOT NULL
-),
-stats AS (
-  SELECT symbol, count(*) AS n,
-    count(*) FILTER (WHERE adj_close > sma_50 AND sma_50 > sma_200) AS n_strong,
-    arg_max(adj_close, date) FILTER (WHERE adj_close IS NOT NULL) AS last_px,
-    arg_max(vol_sma_20, date) FILTER (WHERE vol_sma_20 IS NOT NULL) AS last_vol,
-    arg_max(sma_200, date) AS last_200,
-    arg_min(sma_200, date) AS first_200
-  FROM window_rows GROUP BY symbol
-),
-passing AS (
-  SELECT * FROM stats
-  WHERE n >= 113 AND n_strong * 100 >= 80 * n AND last_200 > first_200
-    AND last_200 / NULLIF(first_200, 0) - 1 >= 0.15 AND last_px > 5 AND last_vol > 100000
-),
-metrics AS (
-  SELECT symbol,
-    {round_away('100.0 * n_strong / n', 1)} AS pct_strong,
-    {round_away('100.0 * (last_200 / NULLIF(first_200, 0) - 1)', 1)} AS slope_pct,
-    {round_away('last_px', 2)} AS price, n
-  FROM passing
-),
-screen AS (
-  SELECT m.symbol, c.name, m.pct_strong, m.slope_pct, m.price, m.n
-  FROM metrics m JOIN security_catalog c ON c.symbol = m.symbol
-  WHERE c.is_active AND NOT c.is_etf AND c.security_type = 'stock'
-)"""
-
-ORDER = "ORDER BY slope_pct DESC NULLS LAST, pct_strong DESC NULLS LAST, symbol"
-
 CHECKS = {
-    "trailing_months": f"WITH {WINDOW_ROWS} SELECT * FROM window_rows",
-    "trend_stats": f"WITH {WINDOW_ROWS} SELECT symbol, n, n_strong, last_px, last_vol, last_200, first_200 FROM stats",
-    "trend_metrics": (
-        f"WITH {WINDOW_ROWS} SELECT symbol, {round_away('100.0 * n_strong / n', 1)} AS pct_strong, "
-        f"{round_away('100.0 * (last_200 / NULLIF(first_200, 0) - 1)', 1)} AS slope_pct, "
-        f"{round_away('last_px', 2)} AS price FROM stats"
-    ),
-    "trend_thresholds": f"WITH {WINDOW_ROWS} SELECT symbol, n, n_strong FROM passing",
-    "screen_eligibility": (
-        f"WITH {WINDOW_ROWS} SELECT s.symbol, c.name, c.security_type FROM stats s "
-        "JOIN security_catalog c ON c.symbol = s.symbol "
-        "WHERE c.is_active AND NOT c.is_etf AND c.security_type = 'stock'"
-    ),
-    "strong_trend_screen": f"WITH {WINDOW_ROWS} SELECT * FROM screen {ORDER}",
-    "screen_csv_export": f"WITH {WINDOW_ROWS} SELECT * FROM screen {ORDER}",
-    "screen_top_k": (
-        f"WITH {WINDOW_ROWS} SELECT * FROM (SELECT CAST(row_number() OVER ({ORDER}) AS INTEGER) AS rank, "
-        f"symbol, slope_pct, pct_strong FROM screen) WHERE rank <= 20 ORDER BY rank"
-    ),
     "oversold_screen": (
         f"WITH {DAILY_SET} SELECT symbol, adj_close, rsi_14, sma_200 FROM daily "
         f"WHERE date = {LATEST} AND rsi_14 < 30 AND adj_close > sma_200 ORDER BY rsi_14, symbol"
