@@ -79,7 +79,8 @@ class MonthlyTable:
         before = self.parts()
         after = before | {int(name.split("=")[1]): Part(write) for name in found}
         noted = {m: Part(part.write, (sources or {}).get(m, part.source)) for m, part in after.items()}
-        self._parts.replace(self.spark.createDataFrame([(m, p.write, p.source) for m, p in noted.items()], _PARTS))
+        rows = [(m, part.write, part.source) for m, part in noted.items()]
+        self._parts.replace(self.spark.createDataFrame(rows, _PARTS).coalesce(1))
         self._written.add(write)
         self._replaced.append([
             self._folder(m, p) for m, p in before.items() if after[m].write != p.write and p.write in self._written
