@@ -5,14 +5,18 @@ with a smaller id. To bring equal strings together without comparing all, each
 window of that length is filed under the smallest hash of the short strings in
 it, and neighbouring windows filed alike form one run of text. Runs whose hash
 occurs in a single document need no look; a bitmap sized by the input, within
-bounds, tells them, and errs only towards looking. The rest meet in shards by their hash. A shard
-sorts the suffixes of its different runs by induced sorting; common prefixes of
-neighbouring suffixes, kept in text order, then show every repeated window.
+bounds, tells them, and errs only towards looking. The rest meet in shards by
+their hash, each different run of a batch of texts once, with the smallest id
+that holds it, so a passage that many documents share takes little room there. A
+shard sorts the suffixes of its different runs by induced sorting; common
+prefixes of neighbouring suffixes, kept in text order, then show every repeated
+window. What it finds for a run is joined to all places of that run.
 """
 
 from __future__ import annotations
 
 import math
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -121,6 +125,26 @@ def repeated_windows(runs: list[bytes], least_doc: np.ndarray, length: int) -> t
     return run[found], found - (stops[run[found]] - 1 - sizes[run[found]])
 
 
+def merged_runs(run: pa.Array, hashes: np.ndarray, least: np.ndarray, most: np.ndarray) -> pa.Table:
+    """Each different run once, with the smallest and largest id of the documents that hold it."""
+    if isinstance(run, pa.ChunkedArray):
+        run = run.combine_chunks()
+    encoded = run.dictionary_encode()
+    at, n = encoded.indices.to_numpy(), len(encoded.dictionary)
+    hash_of = np.zeros(n, np.uint64)
+    hash_of[at] = hashes
+    least_doc, most_doc = np.full(n, np.iinfo(np.int64).max), np.full(n, np.iinfo(np.int64).min)
+    np.minimum.at(least_doc, at, least)
+    np.maximum.at(most_doc, at, most)
+    return pa.table({"run": encoded.dictionary, "hash": hash_of, "least_doc": least_doc, "most_doc": most_doc})
+
+
+def digests(runs: list[bytes]) -> np.ndarray:
+    """A digest of 128 bits for each run, as two numbers."""
+    joined = b"".join([blake2b(run, digest_size=16).digest() for run in runs])
+    return np.frombuffer(joined, np.int64).reshape(-1, 2)
+
+
 def slot_bits_for(texts: DataFrame, length: int) -> int:
     """Enough bits for eight slots to each run of the texts, within ``SLOT_BITS``."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -145,8 +169,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, shard_bytes: int = 4_000_0
     # Runs average under twice the length, and few of them are shared.
     shards = max(1, math.ceil(n_runs * 2 * length / 4 / shard_bytes))
 
-    def shared_runs(columns: list) -> pa.RecordBatch:
-        """The runs of many texts as one compressed table for each shard."""
+    def looked_at(columns: list) -> dict[str, np.ndarray | pa.Array]:
+        """The runs of many texts that other documents may hold, one value for each place."""
         bits = np.frombuffer(shared.value, np.uint8)
         parts: list = []
         for doc_id, text_id, text in zip(*[c.to_pylist() for c in columns]):
@@ -156,16 +180,19 @@ def repeated_spans(docs: DataFrame, length: int = 50, shard_bytes: int = 4_000_0
             strings = [text[a : b + length] for a, b in zip(first[kept].tolist(), last[kept].tolist())]
             parts.append((np.full(len(kept), doc_id), np.full(len(kept), text_id), least[kept], first[kept], strings))
         doc, text_id, least, start, strings = zip(*parts)
-        least = np.concatenate(least)
-        shard = (least % np.uint64(shards)).astype(np.int64)
-        rows = pa.table({
-            "doc_id": np.concatenate(doc), "text_id": np.concatenate(text_id),
-            # Equal runs have equal hashes; a few bits more or less only sort more.
-            "hash": (least >> np.uint64(8)).astype(np.uint32), "start": np.concatenate(start).astype(np.int64),
-            "run": pa.array([s for part in strings for s in part], pa.binary()),
-        })
-        # Copies side by side take little room.
-        order = np.lexsort((rows["hash"].to_numpy(), shard))
+        return {
+            "doc_id": np.concatenate(doc), "text_id": np.concatenate(text_id), "hash": np.concatenate(least),
+            "start": np.concatenate(start).astype(np.int64), "run": pa.array([s for part in strings for s in part], pa.binary()),
+        }
+
+    def different_runs(columns: list) -> pa.RecordBatch:
+        """The different runs of many texts as one compressed table for each shard."""
+        found = looked_at(columns)
+        rows = merged_runs(found["run"], found["hash"], found["doc_id"], found["doc_id"])
+        hashes = rows["hash"].to_numpy()
+        shard = (hashes % np.uint64(shards)).astype(np.int64)
+        # Similar runs side by side take little room.
+        order = np.lexsort((hashes, shard))
         rows, cuts = rows.take(order), np.flatnonzero(np.diff(shard[order])) + 1
         edges = [0, *cuts.tolist(), len(order)] if len(order) else [0]
         packed = []
@@ -179,48 +206,54 @@ def repeated_spans(docs: DataFrame, length: int = 50, shard_bytes: int = 4_000_0
         )
 
     def compare(table: pa.Table) -> pa.Table:
-        table = pa.concat_tables([pa.ipc.open_stream(packed).read_all() for packed in table["runs"].to_pylist()])
-        encoded = table["run"].combine_chunks().dictionary_encode()
-        run, runs = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-        doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        hashes = table["hash"].to_numpy()
-        least_doc = np.full(len(runs), np.iinfo(np.int64).max)
-        np.minimum.at(least_doc, run, doc)
-        # A later document loses all of a run that an earlier one has as well.
-        again = np.flatnonzero(doc > least_doc[run])
-        rows, begins = [again], [start[again]]
-        sizes = np.array([len(r) for r in runs])
-        stops = [start[again] + sizes[run[again]]]
+        """What to remove of each run: all of it after its first document, and ``spans`` in that one."""
+        sent = pa.concat_tables([pa.ipc.open_stream(packed).read_all() for packed in table["runs"].to_pylist()])
+        sent = merged_runs(sent["run"], *[sent[c].to_numpy() for c in ("hash", "least_doc", "most_doc")])
+        runs, least_doc = sent["run"].to_pylist(), sent["least_doc"].to_numpy()
+        spans: list[list[dict]] = [[] for _ in runs]
         # Different runs under one hash may still share windows.
-        hash_of = np.zeros(len(runs), np.uint32)
-        hash_of[run] = hashes
-        _, same, times = np.unique(hash_of, return_inverse=True, return_counts=True)
+        _, same, times = np.unique(sent["hash"].to_numpy(), return_inverse=True, return_counts=True)
         mixed_runs = np.flatnonzero(times[same] > 1)
         if len(mixed_runs):
             which, place = repeated_windows([runs[r] for r in mixed_runs], least_doc[mixed_runs], length)
             new = np.flatnonzero((np.diff(which, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
             ends = np.append(new[1:], len(which)) - 1
-            spans_of_run: dict[int, list[tuple[int, int]]] = {}
-            for a, b in zip(new, ends):
-                spans_of_run.setdefault(int(mixed_runs[which[a]]), []).append((int(place[a]), int(place[b]) + length))
-            rest = np.flatnonzero((doc == least_doc[run]) & np.isin(run, list(spans_of_run)))
-            for row in rest:
-                for a, b in spans_of_run[int(run[row])]:
-                    rows.append(np.array([row]))
-                    begins.append(np.array([start[row] + a]))
-                    stops.append(np.array([start[row] + b]))
-        rows = np.concatenate(rows)
+            for run, a, b in zip(mixed_runs[which[new]].tolist(), place[new].tolist(), place[ends].tolist()):
+                spans[run].append({"start": a, "stop": b + length})
+        repeated = sent["most_doc"].to_numpy() > least_doc
+        told = [r for r in range(len(runs)) if repeated[r] or spans[r]]
+        keys = digests([runs[r] for r in told])
         return pa.table({
-            "doc_id": doc[rows], "text_id": table["text_id"].to_numpy()[rows],
-            "start": np.concatenate(begins), "stop": np.concatenate(stops),
+            "key": keys[:, 0], "key2": keys[:, 1], "least_doc": least_doc[told],
+            "spans": pa.array([spans[r] for r in told], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
         })
 
-    found = (
-        map_rows(texts, shared_runs, "shard long, runs binary", at_once=5000)
+    def places(columns: list) -> pa.RecordBatch:
+        found = looked_at(columns)
+        strings = found["run"].to_pylist()
+        keys, size = digests(strings), np.fromiter(map(len, strings), np.int64, len(strings))
+        values = [keys[:, 0], keys[:, 1], found["doc_id"], found["text_id"], found["start"], found["start"] + size]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(v, pa.int64()) for v in values], names=["key", "key2", "doc_id", "text_id", "start", "stop"]
+        )
+
+    verdicts = (
+        map_rows(texts, different_runs, "shard long, runs binary", at_once=5000)
         .groupBy("shard")
-        .applyInArrow(compare, "doc_id long, text_id long, start long, stop long")
+        .applyInArrow(compare, "key long, key2 long, least_doc long, spans array<struct<start:long,stop:long>>")
+    )
+    held = map_rows(texts, places, "key long, key2 long, doc_id long, text_id long, start long, stop long")
+    within = F.transform("spans", lambda s: F.struct(
+        (F.col("start") + s["start"]).alias("start"), (F.col("start") + s["stop"]).alias("stop")
+    ))
+    # A run has one verdict, so the places of a frequent run can be split among tasks.
+    found = held.join(verdicts, ["key", "key2"]).select(
+        "doc_id", "text_id", F.when(F.col("doc_id") > F.col("least_doc"), F.array(F.struct("start", "stop"))).otherwise(within).alias("spans")
+    )
+    return (
+        found.where(F.size("spans") > 0)
+        .groupBy("doc_id", "text_id").agg(F.sort_array(F.flatten(F.collect_set("spans"))).alias("spans"))
     )
-    return found.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
 
 CUT = StructType([
