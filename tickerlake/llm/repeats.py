@@ -6,21 +6,25 @@ window of that length is filed under the smallest hash of the short strings in
 it, and neighbouring windows filed alike form one run of text. Runs whose hash
 occurs in a single document need no look; a bitmap sized by the input, within
 bounds, tells them, and errs only towards looking. The rest meet in shards by
-their hash, each different run of a batch of texts once, with the smallest id
-that holds it, so a passage that many documents share takes little room there. A
-shard sorts the suffixes of its different runs by induced sorting; common
-prefixes of neighbouring suffixes, kept in text order, then show every repeated
-window. What it finds for a run is joined to all places of that run.
+their hash. A shard sorts the suffixes of its different runs by induced sorting;
+common prefixes of neighbouring suffixes, kept in text order, then show every
+repeated window.
+
+Of runs under a frequent hash, a shard gets each different one once from a batch
+of texts, with the smallest id that holds it. What it finds is joined to their
+places, so no task holds all copies of a passage that many documents share.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -33,6 +37,9 @@ GRAM = 16
 RANGES = 64
 # Least and most bits of a slot's number: bitmaps of 8 KB and 64 MB.
 SLOT_BITS = (16, 29)
+# A hash is frequent from so many documents on; more, if over a million hashes would be.
+FREQUENT, MOST_FREQUENT = 1000, 1 << 20
+SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
 
 def runs_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,8 +61,21 @@ def runs_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return mixed(least[starts]), starts, np.append(starts[1:], len(least)) - 1
 
 
-def shared_slots(texts: DataFrame, length: int, slot_bits: int) -> tuple[bytes, int]:
-    """A bitmap of the hash slots that two or more documents use, and the number of runs.
+def packed(rows: pa.Table) -> bytes:
+    """A table in few bytes."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(tables: pa.ChunkedArray | pa.Array) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(table).read_all() for table in tables.to_pylist()]).combine_chunks()
+
+
+def shared_slots(texts: DataFrame, length: int, slot_bits: int) -> tuple[bytes, np.ndarray, int]:
+    """A bitmap of the hash slots that two or more documents use, the frequent slots, and the number of runs.
 
     A fuller one lets more runs pass that need no look.
     """
@@ -66,31 +86,42 @@ def shared_slots(texts: DataFrame, length: int, slot_bits: int) -> tuple[bytes,
             np.unique(runs_of(text, length)[0] >> np.uint64(64 - slot_bits)) for text in columns[0].to_pylist()
         ]
         found, times = np.unique(np.concatenate(slots), return_counts=True)
-        # Twice says as much as any larger number.
-        found = np.repeat(found, np.minimum(times, 2)).astype(np.uint32)
+        times = np.minimum(times, np.iinfo(np.uint16).max).astype(np.uint16)
         cuts = np.searchsorted(found, np.arange(1, RANGES, dtype=np.uint64) * np.uint64(per_range))
-        parts = np.split(found, cuts)
+        # Steps between neighbouring slots are small numbers.
+        parts = [
+            packed(pa.table({"step": np.diff(part, prepend=np.uint64(k * per_range)).astype(np.uint32), "times": n}))
+            for k, (part, n) in enumerate(zip(np.split(found, cuts), np.split(times, cuts)))
+        ]
         return pa.RecordBatch.from_arrays(
-            [pa.array(range(RANGES), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
-            names=["part", "slots"],
+            [pa.array(range(RANGES), pa.int64()), pa.array(parts, pa.binary())], names=["part", "slots"]
         )
 
-    def merge(key: tuple, table: pa.Table) -> pa.Table:
-        first = key[0].as_py() * per_range
-        slots = np.concatenate([np.frombuffer(s, np.uint32) for s in table["slots"].to_pylist()])
-        found, times = np.unique(slots, return_counts=True)
-        bits = np.zeros(per_range, bool)
-        bits[found[times > 1] - first] = True
-        return pa.table({"part": [key[0].as_py()], "n": [len(slots)], "bits": [np.packbits(bits).tobytes()]})
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(per_range, np.int64)
+        for batch in batches:
+            for part in batch["slots"].to_pylist():
+                rows = pa.ipc.open_stream(part).read_all()
+                total[np.cumsum(rows["step"].to_numpy(), dtype=np.int64)] += rows["times"].to_numpy()
+        n = int(total.sum())
+        frequent = np.flatnonzero(total >= max(FREQUENT, n * RANGES // MOST_FREQUENT)) + key[0].as_py() * per_range
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([key[0].as_py()], pa.int64()), pa.array([n], pa.int64()),
+                pa.array([np.packbits(total > 1).tobytes()], pa.binary()), pa.array([frequent.tolist()], pa.list_(pa.int64())),
+            ],
+            names=["part", "n", "bits", "frequent"],
+        )
 
     rows = (
         map_rows(texts.select("text"), count, "part long, slots binary", at_once=5000)
         .groupBy("part")
-        .applyInArrow(merge, "part long, n long, bits binary")
+        .applyInArrow(merge, "part long, n long, bits binary, frequent array<long>")
         .collect()
     )
     parts = {row["part"]: row["bits"] for row in rows}
-    return b"".join(parts.get(r, bytes(per_range // 8)) for r in range(RANGES)), sum(row["n"] for row in rows)
+    frequent = np.array(sorted(slot for row in rows for slot in row["frequent"]), np.uint64)
+    return b"".join(parts.get(r, bytes(per_range // 8)) for r in range(RANGES)), frequent, sum(row["n"] for row in rows)
 
 
 def repeated_windows(runs: list[bytes], least_doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,10 +156,8 @@ def repeated_windows(runs: list[bytes], least_doc: np.ndarray, length: int) -> t
     return run[found], found - (stops[run[found]] - 1 - sizes[run[found]])
 
 
-def merged_runs(run: pa.Array, hashes: np.ndarray, least: np.ndarray, most: np.ndarray) -> pa.Table:
-    """Each different run once, with the smallest and largest id of the documents that hold it."""
-    if isinstance(run, pa.ChunkedArray):
-        run = run.combine_chunks()
+def merged_runs(run: pa.Array, hashes: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+    """Each different run once, with the least and greatest id of its documents; first, the number of each given run."""
     encoded = run.dictionary_encode()
     at, n = encoded.indices.to_numpy(), len(encoded.dictionary)
     hash_of = np.zeros(n, np.uint64)
@@ -136,7 +165,22 @@ def merged_runs(run: pa.Array, hashes: np.ndarray, least: np.ndarray, most: np.n
     least_doc, most_doc = np.full(n, np.iinfo(np.int64).max), np.full(n, np.iinfo(np.int64).min)
     np.minimum.at(least_doc, at, least)
     np.maximum.at(most_doc, at, most)
-    return pa.table({"run": encoded.dictionary, "hash": hash_of, "least_doc": least_doc, "most_doc": most_doc})
+    return at, pa.table({"run": encoded.dictionary, "hash": hash_of, "least_doc": least_doc, "most_doc": most_doc})
+
+
+def spans_in_first(runs: pa.Table, length: int) -> dict[int, list[tuple[int, int]]]:
+    """By number of a run, what its first document loses of it as an earlier one has it in another run."""
+    # Only different runs under one hash may share windows.
+    _, same, times = np.unique(runs["hash"].to_numpy(), return_inverse=True, return_counts=True)
+    alike = np.flatnonzero(times[same] > 1)
+    found: dict[int, list[tuple[int, int]]] = {}
+    if len(alike):
+        which, place = repeated_windows(runs["run"].take(pa.array(alike)).to_pylist(), runs["least_doc"].to_numpy()[alike], length)
+        new = np.flatnonzero((np.diff(which, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
+        ends = np.append(new[1:], len(which)) - 1
+        for run, a, b in zip(alike[which[new]].tolist(), place[new].tolist(), place[ends].tolist()):
+            found.setdefault(run, []).append((a, b + length))
+    return found
 
 
 def digests(runs: list[bytes]) -> np.ndarray:
@@ -155,105 +199,112 @@ def slot_bits_for(texts: DataFrame, length: int) -> int:
 def repeated_spans(docs: DataFrame, length: int = 50, shard_bytes: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``text_id`` and ``spans``, the byte ranges to remove, of documents that have any.
 
-    ``text_id`` tells apart rows that share an id. Spans are sorted, apart from
-    each other and leave out their ``stop``.
+    ``text_id`` tells apart rows that share an id. Spans are sorted, may overlap
+    and leave out their ``stop``.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_id"),
+        F.hash("text").alias("text_id"),
         F.col("text").cast("binary").alias("text"),
     )
     slot_bits = slot_bits_for(texts, length)
-    bitmap, n_runs = shared_slots(texts, length, slot_bits)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    bitmap, frequent, n_runs = shared_slots(texts, length, slot_bits)
+    shared = docs.sparkSession.sparkContext.broadcast((bitmap, np.append(frequent, np.uint64((1 << 64) - 1))))
     # Runs average under twice the length, and few of them are shared.
     shards = max(1, math.ceil(n_runs * 2 * length / 4 / shard_bytes))
 
-    def looked_at(columns: list) -> dict[str, np.ndarray | pa.Array]:
-        """The runs of many texts that other documents may hold, one value for each place."""
-        bits = np.frombuffer(shared.value, np.uint8)
+    def places(columns: list, often: bool) -> pa.Table:
+        """Where runs of many texts lie that other documents may hold: those of frequent slots, or all others."""
+        bits, frequent = np.frombuffer(shared.value[0], np.uint8), shared.value[1]
         parts: list = []
         for doc_id, text_id, text in zip(*[c.to_pylist() for c in columns]):
             least, first, last = runs_of(text, length)
             slot = least >> np.uint64(64 - slot_bits)
-            kept = np.flatnonzero(bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1)
+            held = bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1
+            kept = np.flatnonzero((held == 1) & ((frequent[np.searchsorted(frequent, slot)] == slot) == often))
             strings = [text[a : b + length] for a, b in zip(first[kept].tolist(), last[kept].tolist())]
             parts.append((np.full(len(kept), doc_id), np.full(len(kept), text_id), least[kept], first[kept], strings))
         doc, text_id, least, start, strings = zip(*parts)
-        return {
-            "doc_id": np.concatenate(doc), "text_id": np.concatenate(text_id), "hash": np.concatenate(least),
-            "start": np.concatenate(start).astype(np.int64), "run": pa.array([s for part in strings for s in part], pa.binary()),
-        }
-
-    def different_runs(columns: list) -> pa.RecordBatch:
-        """The different runs of many texts as one compressed table for each shard."""
-        found = looked_at(columns)
-        rows = merged_runs(found["run"], found["hash"], found["doc_id"], found["doc_id"])
+        return pa.table({
+            "doc_id": np.concatenate(doc).astype(np.int64), "text_id": np.concatenate(text_id).astype(np.int32),
+            "hash": np.concatenate(least), "start": np.concatenate(start).astype(np.int32),
+            "run": pa.array([s for part in strings for s in part], pa.binary()),
+        })
+
+    def by_shard(rows: pa.Table) -> pa.RecordBatch:
+        """One compressed table for each shard."""
         hashes = rows["hash"].to_numpy()
         shard = (hashes % np.uint64(shards)).astype(np.int64)
-        # Similar runs side by side take little room.
+        # Copies side by side take little room.
         order = np.lexsort((hashes, shard))
-        rows, cuts = rows.take(order), np.flatnonzero(np.diff(shard[order])) + 1
-        edges = [0, *cuts.tolist(), len(order)] if len(order) else [0]
-        packed = []
-        for a, b in zip(edges[:-1], edges[1:]):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_table(rows.slice(a, b - a).combine_chunks())
-            packed.append(sink.getvalue().to_pybytes())
+        rows, shard = rows.take(order), shard[order]
+        firsts = np.flatnonzero(np.diff(shard, prepend=-1))
+        parts = [packed(rows.slice(a, b - a)) for a, b in zip(firsts, np.append(firsts[1:], len(shard)))]
         return pa.RecordBatch.from_arrays(
-            [pa.array(shard[order][edges[:-1]], pa.int64()), pa.array(packed, pa.binary())], names=["shard", "runs"]
+            [pa.array(shard[firsts], pa.int64()), pa.array(parts, pa.binary())], names=["shard", "runs"]
         )
 
-    def compare(table: pa.Table) -> pa.Table:
-        """What to remove of each run: all of it after its first document, and ``spans`` in that one."""
-        sent = pa.concat_tables([pa.ipc.open_stream(packed).read_all() for packed in table["runs"].to_pylist()])
-        sent = merged_runs(sent["run"], *[sent[c].to_numpy() for c in ("hash", "least_doc", "most_doc")])
-        runs, least_doc = sent["run"].to_pylist(), sent["least_doc"].to_numpy()
-        spans: list[list[dict]] = [[] for _ in runs]
-        # Different runs under one hash may still share windows.
-        _, same, times = np.unique(sent["hash"].to_numpy(), return_inverse=True, return_counts=True)
-        mixed_runs = np.flatnonzero(times[same] > 1)
-        if len(mixed_runs):
-            which, place = repeated_windows([runs[r] for r in mixed_runs], least_doc[mixed_runs], length)
-            new = np.flatnonzero((np.diff(which, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
-            ends = np.append(new[1:], len(which)) - 1
-            for run, a, b in zip(mixed_runs[which[new]].tolist(), place[new].tolist(), place[ends].tolist()):
-                spans[run].append({"start": a, "stop": b + length})
-        repeated = sent["most_doc"].to_numpy() > least_doc
-        told = [r for r in range(len(runs)) if repeated[r] or spans[r]]
-        keys = digests([runs[r] for r in told])
-        return pa.table({
-            "key": keys[:, 0], "key2": keys[:, 1], "least_doc": least_doc[told],
-            "spans": pa.array([spans[r] for r in told], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-        })
-
-    def places(columns: list) -> pa.RecordBatch:
-        found = looked_at(columns)
-        strings = found["run"].to_pylist()
-        keys, size = digests(strings), np.fromiter(map(len, strings), np.int64, len(strings))
-        values = [keys[:, 0], keys[:, 1], found["doc_id"], found["text_id"], found["start"], found["start"] + size]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(v, pa.int64()) for v in values], names=["key", "key2", "doc_id", "text_id", "start", "stop"]
+    def in_shards(work: Callable[[list], pa.Table], compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        sent = map_rows(texts, lambda columns: by_shard(work(columns)), "shard long, runs binary", at_once=5000)
+        return sent.groupBy("shard").applyInArrow(compare, schema)
+
+    def spans_of_places(table: pa.Table) -> pa.Table:
+        rows = unpacked(table["runs"])
+        doc, start = rows["doc_id"].to_numpy(), rows["start"].to_numpy().astype(np.int64)
+        run, runs = merged_runs(rows["run"].combine_chunks(), rows["hash"].to_numpy(), doc, doc)
+        sizes, least_doc = pc.binary_length(runs["run"]).to_numpy(), runs["least_doc"].to_numpy()
+        # A later document loses all of a run that an earlier one has as well.
+        again = np.flatnonzero(doc > least_doc[run])
+        parts = [(again, start[again], start[again] + sizes[run[again]])]
+        partly = spans_in_first(runs, length)
+        rest = np.flatnonzero((doc == least_doc[run]) & np.isin(run, list(partly)))
+        spans = [(row, a, b) for row in rest.tolist() for a, b in partly[int(run[row])]]
+        if spans:
+            row, a, b = np.array(spans).T
+            parts.append((row, start[row] + a, start[row] + b))
+        row, begins, stops = [np.concatenate(values) for values in zip(*parts)]
+        return pa.table({"doc_id": doc[row], "text_id": rows["text_id"].to_numpy()[row], "start": begins, "stop": stops})
+
+    found = in_shards(lambda columns: places(columns, False), spans_of_places, "doc_id long, text_id int, start long, stop long")
+    if len(frequent):
+
+        def different(columns: list) -> pa.Table:
+            rows = places(columns, True)
+            doc = rows["doc_id"].to_numpy()
+            return merged_runs(rows["run"].combine_chunks(), rows["hash"].to_numpy(), doc, doc)[1]
+
+        def verdicts(table: pa.Table) -> pa.Table:
+            """Per run, its first document and the spans which that one loses; others lose all of it."""
+            rows = unpacked(table["runs"])
+            _, runs = merged_runs(rows["run"].combine_chunks(), *[rows[c].to_numpy() for c in ("hash", "least_doc", "most_doc")])
+            partly, least_doc = spans_in_first(runs, length), runs["least_doc"].to_numpy()
+            repeated = runs["most_doc"].to_numpy() > least_doc
+            told = np.array([r for r in range(len(runs)) if repeated[r] or r in partly], np.int64)
+            keys = digests(runs["run"].take(pa.array(told)).to_pylist())
+            spans = [[{"start": a, "stop": b} for a, b in partly.get(r, [])] for r in told.tolist()]
+            return pa.table({
+                "key": keys[:, 0], "key2": keys[:, 1], "least_doc": least_doc[told], "spans": pa.array(spans, pa.list_(SPAN))
+            })
+
+        def keyed(columns: list) -> pa.RecordBatch:
+            rows = places(columns, True)
+            keys, start = digests(rows["run"].to_pylist()), rows["start"].to_numpy().astype(np.int64)
+            stop = start + pc.binary_length(rows["run"]).to_numpy()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(v) for v in (keys[:, 0], keys[:, 1], rows["doc_id"].to_numpy(), rows["text_id"].to_numpy(), start, stop)],
+                names=["key", "key2", "doc_id", "text_id", "begin", "end"],
+            )
+
+        told = in_shards(different, verdicts, "key long, key2 long, least_doc long, spans array<struct<start:long,stop:long>>")
+        held = map_rows(texts, keyed, "key long, key2 long, doc_id long, text_id int, begin long, end long")
+        whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("end") - F.col("begin")).alias("stop")))
+        lost = F.when(F.col("doc_id") > F.col("least_doc"), whole).otherwise(F.col("spans"))
+        # A run has one verdict, so the places of a frequent one can be split among tasks.
+        often = held.join(told, ["key", "key2"]).select("doc_id", "text_id", "begin", F.inline(lost))
+        found = found.unionByName(
+            often.select("doc_id", "text_id", (F.col("begin") + F.col("start")).alias("start"), (F.col("begin") + F.col("stop")).alias("stop"))
         )
-
-    verdicts = (
-        map_rows(texts, different_runs, "shard long, runs binary", at_once=5000)
-        .groupBy("shard")
-        .applyInArrow(compare, "key long, key2 long, least_doc long, spans array<struct<start:long,stop:long>>")
-    )
-    held = map_rows(texts, places, "key long, key2 long, doc_id long, text_id long, start long, stop long")
-    within = F.transform("spans", lambda s: F.struct(
-        (F.col("start") + s["start"]).alias("start"), (F.col("start") + s["stop"]).alias("stop")
-    ))
-    # A run has one verdict, so the places of a frequent run can be split among tasks.
-    found = held.join(verdicts, ["key", "key2"]).select(
-        "doc_id", "text_id", F.when(F.col("doc_id") > F.col("least_doc"), F.array(F.struct("start", "stop"))).otherwise(within).alias("spans")
-    )
-    return (
-        found.where(F.size("spans") > 0)
-        .groupBy("doc_id", "text_id").agg(F.sort_array(F.flatten(F.collect_set("spans"))).alias("spans"))
-    )
+    return found.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
 
 CUT = StructType([
@@ -288,7 +339,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     spans = repeated_spans(docs, length)
     # The document as one value keeps its columns apart from those of the join.
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.hash("text").alias("hash"))
     joined = rows.join(spans, (F.col("id") == F.col("doc_id")) & (F.col("hash") == F.col("text_id")), "left")
     body = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
     done = joined.select("doc", F.octet_length(body).cast("long").alias("n_bytes"), cut(body, F.col("spans")).alias("cut"))
