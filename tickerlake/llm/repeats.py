@@ -177,7 +177,7 @@ def spans_in_first(runs: pa.Table, length: int) -> dict[int, list[tuple[int, int
     if len(alike):
         which, place = repeated_windows(runs["run"].take(pa.array(alike)).to_pylist(), runs["least_doc"].to_numpy()[alike], length)
         new = np.flatnonzero((np.diff(which, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
-        ends = np.append(new[1:], len(which)) - 1
+        ends = np.append(new, len(which))[1:] - 1
         for run, a, b in zip(alike[which[new]].tolist(), place[new].tolist(), place[ends].tolist()):
             found.setdefault(run, []).append((a, b + length))
     return found
@@ -237,6 +237,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, shard_bytes: int = 4_000_0
         shard = (hashes % np.uint64(shards)).astype(np.int64)
         # Copies side by side take little room.
         order = np.lexsort((hashes, shard))
+        # Within a shard, few bits tell runs apart; equal ones only sort more.
+        rows = rows.set_column(rows.schema.get_field_index("hash"), "hash", pa.array((hashes >> np.uint64(40)).astype(np.uint32)))
         rows, shard = rows.take(order), shard[order]
         firsts = np.flatnonzero(np.diff(shard, prepend=-1))
         parts = [packed(rows.slice(a, b - a)) for a, b in zip(firsts, np.append(firsts[1:], len(shard)))]
