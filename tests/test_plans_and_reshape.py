@@ -10,7 +10,7 @@ from tickerlake import schemas
 from tickerlake.operators.ema import ema_indicators
 from tickerlake.operators.indicators import daily_indicators
 from tickerlake.operators.reports import symbol_range_slice
-from tickerlake.operators.reshape import keyed_frames_to_long, wide_frame_to_long
+from tickerlake.operators.reshape import headed_frames_to_long, wide_frame_to_long
 from tickerlake.operators.screens import passes_thresholds
 from tickerlake.params import ScreenParams
 
@@ -70,19 +70,32 @@ def test_wide_frame_padding_never_becomes_zero(spark):
     assert [(r["symbol"], r["close"], r["volume"]) for r in one] == [("ONE", 2.0, 7)]
 
 
-def test_keyed_frames_match_column_frames(spark):
-    keyed = spark.createDataFrame(
+def test_headed_frames_match_column_frames(spark):
+    fields = ["Open", "High", "Low", "Close", "Adj Close", "Volume"]
+    headers = spark.createDataFrame(
         [
-            (1, dt.date(2024, 1, 2), ["AAA", "BBB"], {"AAA|Open": 1.0, "AAA|High": 1.0, "AAA|Low": 1.0, "AAA|Close": 1.0,
-                                                       "AAA|Adj Close": 1.0, "AAA|Volume": 100.0, "BBB|Close": None}),
-            (2, dt.date(2024, 1, 2), ["ONE"], {"Open": 2.0, "High": 2.0, "Low": 2.0, "Close": 2.0, "Adj Close": 2.0,
-                                                "Volume": 7.0}),
+            # A ticker may hold the mark that parts it from the field, and columns come in any order.
+            (1, ["AAA", "BBB", "C|D"], [*[f"AAA|{f}" for f in fields], "BBB|Close", "C|D|Volume", "C|D|Close"]),
+            (2, ["ONE"], fields),
         ],
-        "batch_id BIGINT, date DATE, symbols ARRAY<STRING>, fields MAP<STRING, DOUBLE>",
+        "batch_id BIGINT, symbols ARRAY<STRING>, columns ARRAY<STRING>",
     )
-    got = sorted((r["batch_id"], r["symbol"], r["close"], r["volume"]) for r in keyed_frames_to_long(keyed).collect())
-    assert got == [(1, "AAA", 1.0, 100), (2, "ONE", 2.0, 7)]
-    assert keyed_frames_to_long(keyed).where(F.col("close") == 0).count() == 0
+    day, later = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    rows = spark.createDataFrame(
+        [
+            (1, day, [1.0, 1.0, 1.0, 1.0, 1.0, 100.0, None, 30.0, 3.0]),
+            (1, later, [1.0, 1.0, 1.0, float("nan"), 1.0, 100.0, 4.0, 30.0, None]),
+            (2, day, [2.0, 2.0, 2.0, 2.0, 2.0, 7.0]),
+        ],
+        "batch_id BIGINT, date DATE, values ARRAY<DOUBLE>",
+    )
+    got = headed_frames_to_long(headers, rows).collect()
+    assert sorted((r["batch_id"], r["symbol"], r["date"], r["close"]) for r in got) == [
+        (1, "AAA", day, 1.0), (1, "BBB", later, 4.0), (1, "C|D", day, 3.0), (2, "ONE", day, 2.0)
+    ]
+    assert {r["symbol"]: (r["open"], r["volume"]) for r in got} == {
+        "AAA": (1.0, 100), "BBB": (None, None), "C|D": (None, 30), "ONE": (2.0, 7)
+    }
 
 
 def test_dedupe_combines_copies_before_the_shuffle(spark):

@@ -9,10 +9,8 @@ back with bare field names.  Tickers without a bar at some time carry nulls
 Two shapes are accepted:
 
 * ``wide_frame_to_long``: one frame with real columns (one request);
-* ``keyed_frames_to_long``: many requests at once, each row holding its
-  column name -> value pairs in a map, which is how wide frames of different
-  ticker sets share one table.  The reshape is a per-row ``transform`` and
-  ``inline``: no shuffle.
+* ``headed_frames_to_long``: many requests at once. Each frame's column names are
+  kept once, and its rows hold plain arrays of values in that order.
 """
 
 from __future__ import annotations
@@ -73,20 +71,39 @@ def wide_frame_to_long(
     return rows.where(F.col("close").isNotNull()).select(*keep, "symbol", out_time, *[field_column(f) for f in VENDOR_FIELDS])
 
 
-def keyed_frames_to_long(frames: DataFrame, time_col: str = "date", keep: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """Reshape many wide frames held as rows of (keys..., time, symbols, fields map).
+def column_places(headers: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per frame, ``tickers``: each ticker with the positions of its fields among the frame's columns."""
+    bare = ~F.contains("name", F.lit("|"))
+    named = headers.select(*keep, F.get("symbols", F.lit(0)).alias("first"), F.posexplode("columns").alias("at", "name"))
+    parsed = named.withColumn("field", F.substring_index("name", "|", -1)).select(
+        *keep, "at", "field", bare.alias("bare"),
+        F.when(bare, F.col("first")).otherwise(F.expr("left(name, length(name) - length(field) - 1)")).alias("symbol"),
+    )
 
-    ``symbols`` lists the frame's tickers in request order and ``fields`` maps
-    each wide column name to its value.  Bare field names belong to the first
-    ticker.  Rows without a close are dropped.
-    """
-    def pick(s: Column, f: str) -> Column:
-        prefixed = F.try_element_at(F.col("fields"), F.concat(s, F.lit(f"|{f}")))
-        bare = F.when(s == F.try_element_at(F.col("symbols"), F.lit(1)), F.try_element_at(F.col("fields"), F.lit(f)))
-        return _value(F.coalesce(prefixed, bare), f).alias(field_column(f))
+    def place(field: str) -> Column:
+        of_field = F.col("field") == field
+        prefixed, plain = F.min(F.when(of_field & ~F.col("bare"), F.col("at"))), F.min(F.when(of_field & F.col("bare"), F.col("at")))
+        return F.coalesce(prefixed, plain).alias(field_column(field))
 
-    per_symbol = F.transform(
-        F.col("symbols"), lambda s: F.struct(s.alias("symbol"), *[pick(s, f) for f in VENDOR_FIELDS])
-    )
-    rows = frames.select(*keep, time_col, F.inline(per_symbol))
-    return rows.where(F.col("close").isNotNull()).select(*keep, "symbol", time_col, *[field_column(f) for f in VENDOR_FIELDS])
+    places = parsed.groupBy(*keep, "symbol").agg(*[place(f) for f in VENDOR_FIELDS])
+    fields = [field_column(f) for f in VENDOR_FIELDS]
+    return places.groupBy(*keep).agg(F.collect_list(F.struct("symbol", *fields)).alias("tickers"))
+
+
+def headed_frames_to_long(
+    headers: DataFrame, rows: DataFrame, time_col: str = "date", keep: Sequence[str] = ("batch_id",)
+) -> DataFrame:
+    """Reshape many wide frames, told apart by the columns of ``keep``.
+
+    ``headers`` has one row per frame: its ``columns`` and its ``symbols`` in
+    request order, of which the first owns bare field names. ``rows`` has the
+    time and the ``values`` in the order of the columns. Names are parsed once per
+    frame, so the work on a row grows in line with its columns. Rows without a
+    close are dropped.
+    """
+    long = F.transform("tickers", lambda t: F.struct(
+        t["symbol"].alias("symbol"),
+        *[_value(F.get("values", t[field_column(f)]), f).alias(field_column(f)) for f in VENDOR_FIELDS],
+    ))
+    found = rows.join(column_places(headers, keep), list(keep)).select(*keep, time_col, F.inline(long))
+    return found.where(F.col("close").isNotNull()).select(*keep, "symbol", time_col, *[field_column(f) for f in VENDOR_FIELDS])
