@@ -9,6 +9,7 @@ from tickerlake.operators import windows
 from tickerlake.operators.bars import daily_store
 from tickerlake.operators.reports import indicators_with_macd
 from tickerlake.plans.indicators.jobs import indicator_ema_join
+from tickerlake.plans.reports.jobs import chart_dataset
 from tickerlake.sources.landing import Landing
 
 
@@ -21,7 +22,7 @@ def test_more_bars_make_more_tasks(spark, tmp_dir, monkeypatch):
     spark.createDataFrame(rows, schemas.DAILY_DELIVERIES).write.parquet(os.path.join(tmp_dir, "daily_bars.parquet"))
     monkeypatch.setattr(windows, "BARS_A_TASK", 80)
     expected = indicators_with_macd(daily_store(Landing(spark, tmp_dir).daily_bars)).toPandas()
-    for job in (indicator_ema_join,):
+    for job in (indicator_ema_join, chart_dataset):
         result = job(spark, tmp_dir)
         sizes = result.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
         assert len(sizes) >= 25 and sum(sizes) == len(rows) and max(sizes) <= 8 * 40

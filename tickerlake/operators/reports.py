@@ -76,15 +76,17 @@ def chart_dataset(
     end: Column | dt.date | str | None = None,
     p: IndicatorParams = IndicatorParams(),
     dates: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Indicator and MACD columns for a date range, ordered by symbol and date.
 
     The bars are range-partitioned by symbol before the windows: that one
     exchange clusters each symbol for the windows and already orders the
     partitions for the final sort, so the ordered result needs no second
-    shuffle and no sampling pass over the windowed rows.
+    shuffle and no sampling pass over the windowed rows. ``tasks`` is the number
+    of ranges, by default the session's number of shuffle partitions.
     """
-    ranged = bars.repartitionByRange("symbol")
+    ranged = bars.repartitionByRange(*([tasks] if tasks else []), "symbol")
     rows = date_range(indicators_with_macd(ranged, p), bars if dates is None else dates, symbols, start, end)
     return rows.orderBy("symbol", "date")
 

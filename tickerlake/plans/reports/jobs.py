@@ -10,7 +10,8 @@ from tickerlake.operators import reports as ops
 from tickerlake.operators.bars import dated_rows, daily_store, hourly_store
 from tickerlake.operators.ema import ema_indicators
 from tickerlake.operators.indicators import daily_indicators
-from tickerlake.plans.indicators.jobs import publish_views
+from tickerlake.operators.windows import symbol_tasks
+from tickerlake.plans.indicators.jobs import publish_views, stored_daily
 from tickerlake.sources.landing import Landing
 
 
@@ -18,7 +19,8 @@ def chart_dataset(
     spark: SparkSession, root: str, symbols: Iterable[str] | None = None, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     deliveries = Landing(spark, root).daily_bars
-    return ops.chart_dataset(daily_store(deliveries), symbols, start, end, dates=dated_rows(deliveries))
+    tasks = symbol_tasks(deliveries)
+    return ops.chart_dataset(daily_store(deliveries), symbols, start, end, dates=dated_rows(deliveries), tasks=tasks)
 
 
 def symbol_range_slice(
@@ -29,15 +31,15 @@ def symbol_range_slice(
 
 
 def cross_events(spark: SparkSession, root: str) -> DataFrame:
-    return ops.cross_events(daily_indicators(daily_store(Landing(spark, root).daily_bars)))
+    return ops.cross_events(daily_indicators(stored_daily(spark, root)))
 
 
 def oscillator_zones(spark: SparkSession, root: str) -> DataFrame:
-    return ops.oscillator_zones(ops.indicators_with_macd(daily_store(Landing(spark, root).daily_bars)))
+    return ops.oscillator_zones(ops.indicators_with_macd(stored_daily(spark, root)))
 
 
 def recent_macd(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return ops.recent_rows(ema_indicators(daily_store(Landing(spark, root).daily_bars)), n)
+    return ops.recent_rows(ema_indicators(stored_daily(spark, root)), n)
 
 
 def status_report(spark: SparkSession, root: str) -> DataFrame:
