@@ -15,7 +15,7 @@ from tickerlake.operators.backtest import months_before
 from tickerlake.operators.bars import clean_deliveries, daily_store
 from tickerlake.operators.indicators import daily_indicators
 from tickerlake.params import ScreenParams
-from tickerlake.plans.indicators.snapshot import update_indicators
+from tickerlake.plans.indicators.snapshot import changed_bars, update_indicators
 from tickerlake.plans.ingest.jobs import restate_store
 from tickerlake.plans.screens import jobs as screens
 from tickerlake.sources.landing import Landing
@@ -68,6 +68,24 @@ def test_late_revisions_reach_all_later_rows(spark, tmp_dir):
         assert_same_rows(store.indicators(), daily_indicators(daily_store(load)).toPandas(), rel=0, abs_tol=0)
 
 
+def test_long_histories_are_written_where_they_were_computed(spark, tmp_dir, monkeypatch):
+    # Made-up bars of two years, then one more day.
+    at = dt.datetime(2024, 1, 1)
+    rows = [(1, d, at, "A", DAY + dt.timedelta(days=d), *[10.0 + d % 7] * 5, 100) for d in range(730)]
+    rows.append((2, 0, at + dt.timedelta(days=1), "A", DAY + dt.timedelta(days=730), *[9.0] * 5, 100))
+    loads = spark.createDataFrame(rows, schemas.DAILY_DELIVERIES)
+    store, gathered = MarketStore(spark, os.path.join(tmp_dir, "store")), []
+    replace = store.indicator_table.replace
+    monkeypatch.setattr(store.indicator_table, "replace", lambda *a, gather: gathered.append(gather) or replace(*a, gather=gather))
+    for batch in (1, 2):
+        store.merge_bars("daily", clean_deliveries(loads.where(F.col("batch_id") == batch), "daily"))
+        plan = changed_bars(store, list(store.bar_tables["daily"].parts()))._jdf.queryExecution().toString()
+        assert ("Join" in plan) == (batch == 2)
+        update_indicators(store)
+    assert gathered == [False, True]
+    assert_same_rows(store.indicators(), daily_indicators(daily_store(loads)).toPandas(), rel=0, abs_tol=0)
+
+
 def test_events_restate_earlier_closes(spark, tmp_dir):
     def day(n):
         return DAY + dt.timedelta(days=n)

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.clock import month_key
 from tickerlake.operators.indicators import by_symbol, daily_indicators
+from tickerlake.operators.windows import symbol_tasks
 from tickerlake.params import IndicatorParams
 from tickerlake.sources.store import MarketStore
 
 # Months that usually hold the bars of the longest window; symbols with gaps get all of their history.
 WARM_UP_MONTHS = 14
+# Rows of so few months are brought together by month before they are written. Those of long histories, several times
+# as wide as bars, are written by the tasks that computed them; larger tasks keep the files of a month few.
+GATHERED_MONTHS, WRITTEN_A_TASK = 12, 1_000_000
 
 
 def bar_hash() -> Column:
@@ -35,10 +39,15 @@ def longest_window(p: IndicatorParams) -> int:
 
 def changed_bars(store: MarketStore, months: list[int]) -> DataFrame:
     """``symbol`` and ``since``, its earliest bar in ``months`` that differs from what the indicators saw."""
-    now = store.bars("daily", months=months).select("symbol", "date", bar_hash().alias("now"))
-    seen = store.indicator_table.read(months).select("symbol", "date", "bar_hash")
-    both = now.join(seen, ["symbol", "date"], "full")
-    return both.where(~F.col("now").eqNullSafe(F.col("bar_hash"))).groupBy("symbol").agg(F.min("date").alias("since"))
+    known = store.indicator_table.parts().keys() & set(months)
+    # Every bar of a month without indicators is new.
+    changed = store.bars("daily", months=set(months) - known).select("symbol", "date")
+    if known:
+        now = store.bars("daily", months=known).select("symbol", "date", bar_hash().alias("now"))
+        seen = store.indicator_table.read(known).select("symbol", "date", "bar_hash")
+        both = now.join(seen, ["symbol", "date"], "full").where(~F.col("now").eqNullSafe(F.col("bar_hash")))
+        changed = changed.unionByName(both.select("symbol", "date"))
+    return changed.groupBy("symbol").agg(F.min("date").alias("since"))
 
 
 def update_indicators(store: MarketStore) -> None:
@@ -61,6 +70,8 @@ def update_indicators(store: MarketStore) -> None:
         table.replace(table.read([]), sources)
         return
     near, far = [m for m in written if m >= enough], [m for m in written if m < enough]
+    # Tables of one row a symbol are small enough for every task, so no bar is moved to meet them.
+    changed = F.broadcast(changed)
     history = store.bars("daily", months=near).join(changed, "symbol")
     # The last row that stays, from which running totals carry on.
     last = (
@@ -74,9 +85,10 @@ def update_indicators(store: MarketStore) -> None:
         short = known.where((n_held < longest_window(p)) & ~n_held.eqNullSafe(F.col("last.nth")))
         short = short.select("symbol", "since").checkpoint(eager=True)
         if not short.isEmpty():
-            history = history.unionByName(store.bars("daily", months=far).join(short, "symbol"))
+            history = history.unionByName(store.bars("daily", months=far).join(F.broadcast(short), "symbol"))
+    history = history.repartition(symbol_tasks(store.bars("daily", months=near), WRITTEN_A_TASK), "symbol")
     numbered = history.withColumn("nth", F.row_number().over(by_symbol()).cast("long")).withColumn("bar_hash", bar_hash())
-    computed = daily_indicators(numbered, p, carry=("nth", "bar_hash", "since")).join(last, "symbol", "left")
+    computed = daily_indicators(numbered, p, carry=("nth", "bar_hash", "since")).join(F.broadcast(last), "symbol", "left")
     whole = Window.partitionBy("symbol")
 
     def carried(name: str) -> Column:
@@ -86,7 +98,7 @@ def update_indicators(store: MarketStore) -> None:
     new = computed.select(*[carried(c).alias(c) if c in ("obv", "nth") else F.col(c) for c in table.schema.fieldNames()], "since")
     kept = table.read([m for m in seen if m >= first]).join(changed, "symbol", "left").where("since IS NULL OR date < since")
     rows = kept.drop("since").unionByName(new.where("date >= since").drop("since"))
-    table.replace(rows, sources)
+    table.replace(rows, sources, gather=sum(m >= first for m in written) <= GATHERED_MONTHS)
 
 
 def recent_indicators(store: MarketStore, months: int) -> tuple[DataFrame, DataFrame]:

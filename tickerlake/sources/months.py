@@ -60,20 +60,20 @@ class MonthlyTable:
         rows = self.spark.read.schema(placed).option("basePath", self.path)
         return rows.parquet(*[self._folder(m, parts[m]) for m in sorted(chosen)]).select(*self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame, sources: dict[int, str] | None = None) -> None:
+    def replace(self, rows: DataFrame, sources: dict[int, str] | None = None, gather: bool = True) -> None:
         """Let ``rows`` be all there is of the months they lie in; other months stay.
 
         ``rows`` may derive from this table. ``sources`` is noted for its months,
         whether they are replaced or not. Files that this object wrote and then
-        replaced twice over are deleted.
+        replaced twice over are deleted. ``gather`` brings the rows of a month
+        together in few files; without it, each task writes a file a month.
         """
         write = uuid.uuid4().hex[:12]
         placed = rows.select(*self.schema.fieldNames(), month_key(self.time).alias(MONTH), F.lit(write).alias(WRITE))
-        (
-            placed.hint("rebalance", MONTH)
-            .sortWithinPartitions(MONTH, WRITE, *self.key)
-            .write.mode("append").partitionBy(MONTH, WRITE).parquet(self.path)
-        )
+        if gather:
+            placed = placed.hint("rebalance", MONTH)
+        ordered = placed.sortWithinPartitions(MONTH, WRITE, *self.key)
+        ordered.write.mode("append").partitionBy(MONTH, WRITE).option("compression", "zstd").parquet(self.path)
         files, at = file_system(self.spark, posixpath.join(self.path, f"{MONTH}=*", f"{WRITE}={write}"))
         found = [status.getPath().getParent().getName() for status in files.globStatus(at) or []]
         before = self.parts()

@@ -76,10 +76,12 @@ class MarketStore:
         _, target, key, time = self.TABLES[interval]
         table = self.bar_tables[interval]
         new = incoming.select(*schemas.columns(target), *schemas.PROVENANCE)
-        if table.parts():
+        first_load = not table.parts()
+        if not first_load:
             touched = [row[0] for row in new.select(month_key(time)).distinct().collect()]
             new = table.read(touched).unionByName(new)
-        table.replace(latest_per_key(new, key))
+        # A first load holds years of bars, which need not move once more to be written by month.
+        table.replace(latest_per_key(new, key), gather=not first_load)
 
     def indicators(self, months: Iterable[int] | None = None) -> DataFrame:
         """Stored daily indicators, as of their last update."""
